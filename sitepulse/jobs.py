@@ -13,9 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitepulse.operators import aggregates, joins
+from sitepulse.operators import aggregates, approx, joins
 from sitepulse.operators import posts as post_ops
-from sitepulse.plans import activity
+from sitepulse.plans import activity, analytics, quality, tags
 from sitepulse.session import run_folder
 from sitepulse.sinks import catalog, jdbc
 from sitepulse.sources.tables import load
@@ -170,3 +170,154 @@ def last_commented_in_order(spark: SparkSession, root: str, dump=None) -> DataFr
 def latest_post_per_owner(spark: SparkSession, root: str, dump=None) -> DataFrame:
     """Newest commented post of each owner, as a row."""
     return aggregates.latest_post_per_owner(load(spark, root, "posts"), dump)
+
+
+# --------------------------------------------------------------- analytics
+
+def site_summary(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """One overview row per site."""
+    t = {n: load(spark, root, n) for n in ("sites", "users", "posts", "comments", "votes")}
+    return analytics.site_summary(t["sites"], t["users"], t["posts"], t["comments"], t["votes"], dump)
+
+
+def monthly_posts_per_site(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Monthly questions, answers and posters per site."""
+    return analytics.monthly_posts_per_site(load(spark, root, "posts"), dump)
+
+
+def top_posters_per_site(spark: SparkSession, root: str, dump=None, k: int = 10) -> DataFrame:
+    """The k most prolific owners per site."""
+    return analytics.top_posters_per_site(load(spark, root, "posts"), dump, k)
+
+
+def answer_response_time(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """First answer time per question."""
+    return analytics.answer_response_time(load(spark, root, "posts"), dump)
+
+
+def unanswered_questions(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Open questions without any answer."""
+    return analytics.unanswered_questions(load(spark, root, "posts"), dump)
+
+
+def accepted_answer_rate(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Accepted-answer share per site and year."""
+    return analytics.accepted_answer_rate(load(spark, root, "posts"), dump)
+
+
+def reputation_rank(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Dense reputation rank per site."""
+    users, posts = _up(spark, root)
+    return analytics.reputation_rank(users, posts, dump)
+
+
+def signup_to_first_post(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Days from sign-up to first post per user."""
+    users, posts = _up(spark, root)
+    return analytics.signup_to_first_post(users, posts, dump)
+
+
+def signup_cohort_retention(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Monthly sign-up cohorts and their activity in later months."""
+    users, posts = _up(spark, root)
+    return analytics.signup_cohort_retention(users, posts, load(spark, root, "comments"), dump)
+
+
+def user_posting_sessions(spark: SparkSession, root: str, dump=None, gap_minutes: int = 30) -> DataFrame:
+    """Posting sessions per owner."""
+    return analytics.user_posting_sessions(load(spark, root, "posts"), dump, gap_minutes)
+
+
+def cross_site_accounts(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Accounts with users on two or more sites."""
+    users, posts = _up(spark, root)
+    return analytics.cross_site_accounts(users, posts, dump)
+
+
+def bounty_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Bounties offered and awarded per site and month."""
+    return analytics.bounty_summary(load(spark, root, "votes"))
+
+
+def post_vote_summary(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Vote totals per post next to its stored score."""
+    return analytics.post_vote_summary(load(spark, root, "votes"), load(spark, root, "posts"), dump)
+
+
+def comment_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """@name mentions per site."""
+    return analytics.comment_mentions(load(spark, root, "comments"))
+
+
+def exact_duplicate_titles(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Questions sharing a normalised title with another question of the site."""
+    return analytics.exact_duplicate_titles(load(spark, root, "posts"), dump)
+
+
+def rolling_7day_posts(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Daily and trailing seven-day post counts per site."""
+    return analytics.rolling_7day_posts(load(spark, root, "posts"), dump)
+
+
+# -------------------------------------------------------------------- tags
+
+def tag_counts(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Questions per tag and site."""
+    return tags.tag_counts(load(spark, root, "posts"), dump)
+
+
+def tag_pairs(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Tag co-occurrence per site."""
+    return tags.tag_pairs(load(spark, root, "posts"), dump)
+
+
+def top_tags_per_year(spark: SparkSession, root: str, dump=None, k: int = 5) -> DataFrame:
+    """The most used tags per site and year."""
+    return tags.top_tags_per_year(load(spark, root, "posts"), dump, k)
+
+
+def closed_question_rate(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Closed share of questions per site and tag."""
+    return tags.closed_question_rate(load(spark, root, "posts"), dump)
+
+
+def approx_top_tags(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Network-wide heavy-hitter tags."""
+    return tags.approx_top_tags(load(spark, root, "posts"), dump)
+
+
+# ----------------------------------------------------------------- sketches
+
+def approx_distinct_commenters(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct commenters per site and month."""
+    return approx.approx_distinct_commenters(load(spark, root, "comments"))
+
+
+def approx_score_quantiles(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Approximate score percentiles per site and post type."""
+    return approx.approx_score_quantiles(load(spark, root, "posts"), dump)
+
+
+# ----------------------------------------------------------------- quality
+
+def integrity_report(spark: SparkSession, root: str, dump=None, out: str | None = None,
+                     limits: dict[str, int] | None = None) -> DataFrame:
+    """Write the integrity report table, fail on exceeded limits, return the table."""
+    t = {n: load(spark, root, n) for n in ("users", "posts", "comments", "votes")}
+    report = quality.integrity_report(t["users"], t["posts"], t["comments"], t["votes"], dump)
+    out = out or run_folder(spark, "integrity_report")
+    report.write.mode("overwrite").parquet(out)
+    written = spark.read.parquet(out)
+    quality.enforce_limits(written, limits or {})
+    return written
+
+
+def comment_count_reconciliation(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Posts whose stored comment count disagrees with the comments present."""
+    return quality.comment_count_reconciliation(load(spark, root, "posts"),
+                                                load(spark, root, "comments"), dump)
+
+
+def answer_count_reconciliation(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Questions whose stored answer count disagrees with the answers present."""
+    return quality.answer_count_reconciliation(load(spark, root, "posts"), dump)
