@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitepulse.operators import aggregates, approx, joins
 from sitepulse.operators import posts as post_ops
-from sitepulse.plans import activity, analytics, quality, tags
+from sitepulse.plans import activity, analytics, landing, quality, tags
 from sitepulse.session import run_folder
 from sitepulse.sinks import catalog, jdbc
+from sitepulse.sources import dump_xml
 from sitepulse.sources.tables import load
 
 
@@ -321,3 +322,46 @@ def comment_count_reconciliation(spark: SparkSession, root: str, dump=None) -> D
 def answer_count_reconciliation(spark: SparkSession, root: str, dump=None) -> DataFrame:
     """Questions whose stored answer count disagrees with the answers present."""
     return quality.answer_count_reconciliation(load(spark, root, "posts"), dump)
+
+
+# ------------------------------------------------------------ landed files
+
+def _landed_table(spark: SparkSession, root: str, file_name: str, out: str | None) -> DataFrame:
+    lines = load(spark, root, "dump_lines")
+    out = out or run_folder(spark, "landed_" + file_name.split(".")[0].lower())
+    landing.load_landed_table(lines, file_name, f"{out}/table", f"{out}/quarantine")
+    names = [f[0] for f in dump_xml.TABLE_FIELDS[file_name]]
+    typed = spark.read.parquet(f"{out}/table")
+    return typed.select(typed["site"].cast("string").alias("site"), "file_path", *names)
+
+
+def parse_dump_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed posts of landed Posts.xml lines, written partitioned by site."""
+    return _landed_table(spark, root, "Posts.xml", out)
+
+
+def parse_dump_users(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed users of landed Users.xml lines, written partitioned by site."""
+    return _landed_table(spark, root, "Users.xml", out)
+
+
+def parse_dump_comments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Typed comments of landed Comments.xml lines, written partitioned by site."""
+    return _landed_table(spark, root, "Comments.xml", out)
+
+
+def quarantine_bad_dump_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every malformed landed line to the quarantine table; return it."""
+    out = out or run_folder(spark, "quarantine")
+    dump_xml.quarantine(load(spark, root, "dump_lines")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def landed_dump_user_activity(spark: SparkSession, root: str, url: str | None = None,
+                              table: str = "LANDED_USER_ACTIVITY", as_of=None,
+                              days: int = 120) -> DataFrame:
+    """Activity per landed user, appended to a database table; return its rows."""
+    result = landing.landed_user_activity(load(spark, root, "dump_lines"), as_of, days)
+    url = url or local_database_url()
+    jdbc.write_jdbc(result, url, table)
+    return jdbc.read_jdbc(spark, url, table, result.schema)
