@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitepulse.operators import aggregates, approx, joins
 from sitepulse.operators import posts as post_ops
-from sitepulse.plans import activity, analytics, landing, quality, tags
+from sitepulse.plans import activity, analytics, landing, quality, staging, tags
 from sitepulse.session import run_folder
 from sitepulse.sinks import catalog, jdbc
-from sitepulse.sources import dump_xml
+from sitepulse.sources import archives, dump_xml
 from sitepulse.sources.tables import load
 
 
@@ -365,3 +365,80 @@ def landed_dump_user_activity(spark: SparkSession, root: str, url: str | None =
     url = url or local_database_url()
     jdbc.write_jdbc(result, url, table)
     return jdbc.read_jdbc(spark, url, table, result.schema)
+
+
+# ----------------------------------------------------------------- staging
+
+def listing_links(spark: SparkSession, root: str) -> DataFrame:
+    """File entries of every fetched listing page."""
+    return staging.listing_links(load(spark, root, "listing_pages"))
+
+
+def archive_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Listed site archives."""
+    return staging.archive_filter(load(spark, root, "listing_pages"))
+
+
+def site_from_url(spark: SparkSession, root: str) -> DataFrame:
+    """Site named by each staging-log URL."""
+    return staging.site_from_url(load(spark, root, "staging_log"))
+
+
+def member_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Archive members to extract, by exact name and by the loose prefix rule."""
+    return staging.member_filter(load(spark, root, "archive_members"))
+
+
+def new_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Archives of the latest listing not yet staged."""
+    return staging.new_archives(load(spark, root, "listing_pages"), load(spark, root, "staging_log"))
+
+
+def staging_status(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of past staging attempts per archive."""
+    return staging.staging_status(load(spark, root, "staging_log"))
+
+
+def stage_sites(spark: SparkSession, root: str, dest: str | None = None, execute: bool = True,
+                connections: int = 16, timeout: float = 30.0) -> DataFrame:
+    """Plan staging (wanted members of archives not yet staged) and run it.
+
+    The run downloads each planned archive, extracts its members under one
+    folder per site and appends every attempt to a staging log next to them.
+    Returns the plan.
+    """
+    plan = staging.stage_plan(load(spark, root, "listing_pages"), load(spark, root, "staging_log"),
+                              load(spark, root, "archive_members"))
+    if execute:
+        dest = dest or run_folder(spark, "staged")
+        staging.run_staging(spark, plan, dest, f"{dest}/_staging_log", connections, timeout)
+    return plan
+
+
+def fetch_archives(spark: SparkSession, root: str, dest: str | None = None,
+                   connections: int = 16, timeout: float = 30.0) -> DataFrame:
+    """Download every archive still to be staged; one status row per URL."""
+    manifest = staging.new_archives(load(spark, root, "listing_pages"), load(spark, root, "staging_log"))
+    dest = dest or run_folder(spark, "archives")
+    out = f"{dest}/_fetch_log"
+    archives.fetch_archives(manifest, dest, connections, timeout).write.mode("append").parquet(out)
+    return spark.read.parquet(out)
+
+
+def extract_members(spark: SparkSession, root: str, archive_dir: str | None = None,
+                    dest: str | None = None) -> DataFrame:
+    """Extract wanted members of the downloaded archives of every listed archive file.
+
+    Archives are looked up as ``<archive_dir>/<archive_file>``; one status row
+    per archive member extracted (or per archive that failed).
+    """
+    files = (load(spark, root, "archive_members").select("archive_file").distinct()
+             .where(staging.is_archive(staging.F.col("archive_file"))))
+    archive_dir = archive_dir or run_folder(spark, "archives")
+    dest = dest or run_folder(spark, "staged")
+    fetched = files.select(staging.site_of(staging.F.col("archive_file")).alias("site"),
+                           staging.F.col("archive_file").alias("url"),
+                           staging.F.concat(staging.F.lit(archive_dir + "/"), "archive_file").alias("path"))
+    out = f"{dest}/_extract_log"
+    archives.extract_members(fetched, dest, staging.WANTED_MEMBERS).write.mode("append").parquet(out)
+    return spark.read.parquet(out)
