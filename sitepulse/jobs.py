@@ -12,10 +12,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitepulse.operators import aggregates, approx, joins
 from sitepulse.operators import posts as post_ops
-from sitepulse.plans import activity, analytics, landing, quality, staging, tags
+from sitepulse.plans import activity, analytics, landing, quality, snapshots, staging, tags
 from sitepulse.session import run_folder
 from sitepulse.sinks import catalog, jdbc
 from sitepulse.sources import archives, dump_xml
@@ -442,3 +443,38 @@ def extract_members(spark: SparkSession, root: str, archive_dir: str | None = No
     out = f"{dest}/_extract_log"
     archives.extract_members(fetched, dest, staging.WANTED_MEMBERS).write.mode("append").parquet(out)
     return spark.read.parquet(out)
+
+
+# ------------------------------------------------------ merges and loaders
+
+def merge_post_snapshots(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merge every dump of posts into one current posts table."""
+    target = target or run_folder(spark, "current_posts")
+    return snapshots.merge_post_snapshots(spark, load(spark, root, "posts"), target)
+
+
+def upsert_user_activity(spark: SparkSession, root: str, target: str | None = None,
+                         as_of=None, days: int = 120) -> DataFrame:
+    """Keep one current activity row per user across dumps."""
+    users, posts = _up(spark, root)
+    target = target or run_folder(spark, "current_user_activity")
+    return snapshots.upsert_user_activity(spark, users, posts, target, as_of, days)
+
+
+def load_comments_votes(spark: SparkSession, root: str, url: str | None = None,
+                        user: str | None = None, password: str | None = None,
+                        driver: str | None = None, mode: str = "append") -> DataFrame:
+    """Write comments (repeats once) and votes to the database the users result goes to.
+
+    Returns rows written per table and site, counted from the tables as stored.
+    """
+    url = url or local_database_url()
+    written = []
+    for name, df in (("comments", load(spark, root, "comments").dropDuplicates(["site", "id"])),
+                     ("votes", load(spark, root, "votes"))):
+        table = name.upper()
+        jdbc.write_jdbc(df, url, table, mode, user, password, driver)
+        stored = jdbc.read_jdbc(spark, url, table, None, user, password, driver)
+        written.append(stored.groupBy("site").count().select(
+            F.lit(name).alias("table_name"), "site", F.col("count").alias("rows_written")))
+    return written[0].unionByName(written[1])

@@ -1,0 +1,68 @@
+"""Keyed merge (upsert) into a Parquet table kept as numbered versions.
+
+Without a table format that supports MERGE, each merge writes a complete new
+version folder ``<target>/v<nnnnn>`` and readers take the newest complete
+one; a version is complete once its ``_SUCCESS`` marker exists, so a job
+stopped mid-write leaves the previous version in force, and a rerun simply
+writes the next version. The new version is: target rows whose key is not
+in the update, plus the update rows — a shuffle join on the key, no
+broadcast of either side. Merging the same update twice yields the same rows.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_VERSION = re.compile(r"^v(\d{5})$")
+
+
+def _versions(spark: SparkSession, target: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        m = _VERSION.match(status.getPath().getName())
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(m.group(1)))
+    return sorted(found)
+
+
+def current_version(spark: SparkSession, target: str) -> str | None:
+    """Folder of the newest complete version, or None for an absent table."""
+    versions = _versions(spark, target)
+    return f"{target.rstrip('/')}/v{versions[-1]:05d}" if versions else None
+
+
+def read_current(spark: SparkSession, target: str) -> DataFrame | None:
+    path = current_version(spark, target)
+    return spark.read.parquet(path) if path else None
+
+
+def merge_into(spark: SparkSession, target: str, updates: DataFrame, keys: list[str],
+               missing_flag: str | None = None) -> str:
+    """Upsert ``updates`` into ``target`` keyed on ``keys``; return the new version path.
+
+    With ``missing_flag``, that boolean column is false on every update row
+    and set true on target rows the update does not hold (e.g. posts absent
+    from the newest dump).
+    """
+    if missing_flag:
+        updates = updates.withColumn(missing_flag, F.lit(False))
+    current = read_current(spark, target)
+    if current is None:
+        merged = updates
+    else:
+        kept = current.join(updates.select(*keys), keys, "left_anti")
+        if missing_flag:
+            kept = kept.withColumn(missing_flag, F.lit(True))
+        merged = kept.unionByName(updates.select(*current.columns))
+    versions = _versions(spark, target)
+    out = f"{target.rstrip('/')}/v{(versions[-1] + 1 if versions else 1):05d}"
+    merged.write.mode("overwrite").parquet(out)
+    return out
