@@ -20,6 +20,7 @@ from sitepulse.plans import activity, analytics, landing, quality, snapshots, st
 from sitepulse.session import run_folder
 from sitepulse.sinks import catalog, jdbc
 from sitepulse.sources import archives, dump_xml
+from sitepulse.streaming import jobs as streams
 from sitepulse.sources.tables import load
 
 
@@ -478,3 +479,80 @@ def load_comments_votes(spark: SparkSession, root: str, url: str | None = None,
         written.append(stored.groupBy("site").count().select(
             F.lit(name).alias("table_name"), "site", F.col("count").alias("rows_written")))
     return written[0].unionByName(written[1])
+
+
+# --------------------------------------------------------------- streaming
+
+def _stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    schema = load(spark, root, name).schema
+    return streams.read_stream(spark, root, schema, f"{name}.parquet", files_per_trigger)
+
+
+def _newest_dump_and_end(spark: SparkSession, root: str):
+    import datetime as dt
+    newest = load(spark, root, "posts").agg(F.max("dump_date")).first()[0]
+    return newest, dt.datetime.combine(newest + dt.timedelta(days=1), dt.time())
+
+
+def stream_user_activity(spark: SparkSession, root: str, work: str | None = None,
+                         days: int = 120) -> DataFrame:
+    """The flagship kept current by a checkpointed stream over arriving posts."""
+    dump, as_of = _newest_dump_and_end(spark, root)
+    work = work or run_folder(spark, "stream_user_activity")
+    q = streams.start_user_activity(_stream(spark, root, "posts"), dump, as_of,
+                                    f"{work}/owners", f"{work}/checkpoint", days)
+    streams.wait(q)
+    return streams.user_activity_view(spark, load(spark, root, "users"), dump, f"{work}/owners", days)
+
+
+def stream_recent_activity_live(spark: SparkSession, root: str, work: str | None = None,
+                                days: int = 120) -> DataFrame:
+    """Activity whose recent window moves with the clock, over streamed posts."""
+    from sitepulse.sources import tables
+
+    work = work or run_folder(spark, "stream_live")
+    q = streams.start_owned_posts(_stream(spark, root, "posts"), f"{work}/posts", f"{work}/checkpoint")
+    streams.wait(q)
+    users, posts = _up(spark, root)
+    return streams.live_activity(spark, tables.dump_users(users, posts), f"{work}/posts", days)
+
+
+def stream_posts_per_site_hour(spark: SparkSession, root: str, work: str | None = None,
+                               as_of=None) -> DataFrame:
+    """Distinct new questions and answers per site and hour, from streamed posts."""
+    from sitepulse.sinks.merge import read_current
+
+    if as_of is None:
+        as_of = _newest_dump_and_end(spark, root)[1]
+    work = work or run_folder(spark, "stream_hourly")
+    streams.wait(*streams.start_posts_per_hour(_stream(spark, root, "posts"), as_of, f"{work}/hourly",
+                                               f"{work}/future", f"{work}/checkpoint"))
+    return read_current(spark, f"{work}/hourly").select("site", "hour_start", "questions", "answers")
+
+
+def stream_dedup_posts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Each post snapshot once in a clean table, loaded by a checkpointed stream."""
+    work = work or run_folder(spark, "stream_dedup")
+    streams.wait(streams.start_dedup_posts(_stream(spark, root, "posts"), f"{work}/posts",
+                                           f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/posts")
+
+
+def stream_landed_posts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Typed posts from streamed landed lines, exactly once across restarts."""
+    work = work or run_folder(spark, "stream_landed")
+    streams.wait(*streams.start_landed_posts(_stream(spark, root, "dump_lines"), f"{work}/posts",
+                                             f"{work}/quarantine", f"{work}/checkpoint"))
+    names = [f[0] for f in dump_xml.POSTS]
+    typed = spark.read.parquet(f"{work}/posts")
+    return typed.select(typed["site"].cast("string").alias("site"), "file_path", *names)
+
+
+def stream_user_comment_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Distinct comments and latest comment time per user, from streamed comments."""
+    from sitepulse.sinks.merge import read_current
+
+    work = work or run_folder(spark, "stream_comments")
+    streams.wait(streams.start_user_comment_counts(_stream(spark, root, "comments"),
+                                                   f"{work}/counts", f"{work}/checkpoint"))
+    return read_current(spark, f"{work}/counts").select("site", "user_id", "comments", "last_comment_at")

@@ -52,9 +52,10 @@ def activity_posts(posts: DataFrame) -> DataFrame:
     ``body`` is cleaned as the original job did; no metric reads it, so
     Catalyst drops the column (and the regex) from the scan.
     """
-    return (posts.where(F.col("owner_user_id").isNotNull())
-            .withColumn("body", strip_tags("body"))
-            .select("site", "id", "owner_user_id", "creation_date", "comment_count"))
+    owned = posts.where(F.col("owner_user_id").isNotNull())
+    if "body" in posts.columns:
+        owned = owned.withColumn("body", strip_tags("body"))
+    return owned.select("site", "id", "owner_user_id", "creation_date", "comment_count")
 
 
 def attach_activity(users: DataFrame, posts: DataFrame, as_of, days: int = 120,
