@@ -511,7 +511,8 @@ def stream_recent_activity_live(spark: SparkSession, root: str, work: str | None
     from sitepulse.sources import tables
 
     work = work or run_folder(spark, "stream_live")
-    q = streams.start_owned_posts(_stream(spark, root, "posts"), f"{work}/posts", f"{work}/checkpoint")
+    dump, _ = _newest_dump_and_end(spark, root)
+    q = streams.start_owned_posts(_stream(spark, root, "posts"), f"{work}/posts", f"{work}/checkpoint", dump)
     streams.wait(q)
     users, posts = _up(spark, root)
     return streams.live_activity(spark, tables.dump_users(users, posts), f"{work}/posts", days)
