@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from sitepulse.operators import aggregates, approx, joins
 from sitepulse.operators import posts as post_ops
-from sitepulse.plans import activity, analytics, landing, quality, snapshots, staging, tags
+from sitepulse.plans import (activity, analytics, community, landing, prediction, quality,
+                             similarity, snapshots, staging, tags)
 from sitepulse.session import run_folder
 from sitepulse.sinks import catalog, jdbc
 from sitepulse.sources import archives, dump_xml
@@ -557,3 +558,64 @@ def stream_user_comment_counts(spark: SparkSession, root: str, work: str | None
     streams.wait(streams.start_user_comment_counts(_stream(spark, root, "comments"),
                                                    f"{work}/counts", f"{work}/checkpoint"))
     return read_current(spark, f"{work}/counts").select("site", "user_id", "comments", "last_comment_at")
+
+
+# ------------------------------------------------- graphs, similarity, models
+
+def reply_graph_components(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Communities of users linked by answering each other."""
+    return community.reply_graph_components(load(spark, root, "posts"), dump)
+
+
+def user_reply_rank(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """PageRank of users over who answers whose questions."""
+    return community.user_reply_rank(load(spark, root, "posts"), dump)
+
+
+def near_duplicate_titles(spark: SparkSession, root: str, dump=None) -> DataFrame:
+    """Question pairs with highly similar title word sets."""
+    return similarity.near_duplicate_titles(load(spark, root, "posts"), dump)
+
+
+def close_prediction(spark: SparkSession, root: str, model_dir: str | None = None,
+                     dump=None) -> DataFrame:
+    """Closing probability of held-out questions; model and test AUC saved."""
+    users, posts = _up(spark, root)
+    model_dir = model_dir or run_folder(spark, "close_model")
+    return prediction.close_prediction(spark, users, posts, model_dir, dump)
+
+
+def answer_acceptance_prediction(spark: SparkSession, root: str, model_dir: str | None = None,
+                                 dump=None) -> DataFrame:
+    """Acceptance probability of held-out answers; model and test AUC saved."""
+    users, posts = _up(spark, root)
+    model_dir = model_dir or run_folder(spark, "accept_model")
+    return prediction.answer_acceptance_prediction(spark, users, posts, model_dir, dump)
+
+
+def archive_to_database(spark: SparkSession, root: str, dest: str | None = None,
+                        url: str | None = None, table: str = "USER_ACTIVITY",
+                        connections: int = 16, timeout: float = 30.0) -> DataFrame:
+    """Whole run: stage new archives, read the staged XML, compute activity, append to the database.
+
+    Staged members are read as landed lines from ``<dest>/<site>/*.xml``;
+    sites that failed to stage contribute nothing. Returns the rows written.
+    """
+    dest = dest or run_folder(spark, "staged")
+    plan = staging.stage_plan(load(spark, root, "listing_pages"), load(spark, root, "staging_log"),
+                              load(spark, root, "archive_members"))
+    staging.run_staging(spark, plan, dest, f"{dest}/_staging_log", connections, timeout)
+    lines = dump_xml.read_landed_lines(spark, f"{dest}/*/*.xml") if _has_xml(spark, dest) else \
+        spark.createDataFrame([], "file_path string, line_no bigint, line string, site string")
+    result = landing.landed_user_activity(lines, F.localtimestamp())
+    url = url or local_database_url()
+    jdbc.write_jdbc(result, url, table)
+    return jdbc.read_jdbc(spark, url, table, result.schema)
+
+
+def _has_xml(spark: SparkSession, dest: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{dest}/*/*.xml")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    return found is not None and len(found) > 0
