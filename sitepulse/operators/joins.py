@@ -40,3 +40,19 @@ def recent_posts_with_users(posts: DataFrame, users: DataFrame, dump=None, as_of
     d = tables.dump_value(dump, posts)
     start = window_cutoff(tables.as_of_value(as_of, d), days, cutoff)
     return _posts_with_users(posts, users, d, start)
+
+
+# Reference SQL (DuckDB dialect), newest dump, as_of at the end of the dump
+# date, 120 days, exact cutoff.
+POSTS_WITH_USERS_SQL = """
+WITH d AS (SELECT max(dump_date) AS dump FROM posts),
+p AS (SELECT DISTINCT site, id, creation_date, comment_count, owner_user_id FROM posts
+      WHERE dump_date = (SELECT dump FROM d)),
+u AS (SELECT DISTINCT site, id, display_name FROM users WHERE dump_date = (SELECT dump FROM d))
+SELECT p.site, p.id, p.creation_date, p.comment_count, p.owner_user_id, u.display_name
+FROM p JOIN u ON u.site = p.site AND u.id = p.owner_user_id
+"""
+
+RECENT_POSTS_WITH_USERS_SQL = POSTS_WITH_USERS_SQL + """
+WHERE p.creation_date > (SELECT CAST(dump + 1 AS TIMESTAMP) - INTERVAL 120 DAY FROM d)
+"""

@@ -89,3 +89,38 @@ def body_text(posts: DataFrame) -> DataFrame:
     """Tag-stripped body of every distinct (site, id, dump_date) post row."""
     df = tables.distinct_rows(posts, ["site", "id", "dump_date"], ["body"])
     return df.select("site", "id", "dump_date", strip_tags("body").alias("body_text"))
+
+
+# Reference SQL (DuckDB dialect), newest dump, as_of at the end of the dump
+# date, 120 days, exact cutoff.
+NEWEST = "WITH d AS (SELECT max(dump_date) AS dump FROM posts)"
+EXACT_CUTOFF = "(SELECT CAST(dump + 1 AS TIMESTAMP) - INTERVAL 120 DAY FROM d)"
+
+CLEAN_POSTS_SQL = NEWEST + """
+SELECT DISTINCT * REPLACE (regexp_replace(body, '<[^>\\n]*>', '', 'g') AS body) FROM posts
+WHERE dump_date = (SELECT dump FROM d) AND owner_user_id IS NOT NULL
+"""
+
+DROP_OWNERLESS_SQL = NEWEST + """
+SELECT DISTINCT site, id, owner_user_id, creation_date FROM posts
+WHERE dump_date = (SELECT dump FROM d) AND owner_user_id IS NOT NULL
+"""
+
+COMMENTED_POSTS_SQL = NEWEST + """
+SELECT DISTINCT site, id, owner_user_id, creation_date, comment_count FROM posts
+WHERE dump_date = (SELECT dump FROM d) AND comment_count > 0
+"""
+
+RECENT_POSTS_SQL = NEWEST + """
+SELECT DISTINCT site, id, owner_user_id, creation_date FROM posts
+WHERE dump_date = (SELECT dump FROM d) AND creation_date > """ + EXACT_CUTOFF
+
+POSTS_OF_USER_SQL = NEWEST + """
+SELECT DISTINCT site, id, post_type_id, creation_date, comment_count FROM posts
+WHERE dump_date = (SELECT dump FROM d) AND owner_user_id = -1
+  AND site = (SELECT min(site) FROM sites)
+"""
+
+STRIP_TAGS_SQL = """
+SELECT DISTINCT site, id, dump_date, regexp_replace(body, '<[^>\\n]*>', '', 'g') FROM posts
+"""

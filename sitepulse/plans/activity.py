@@ -194,3 +194,6 @@ SELECT u.*, coalesce(m.total, 0) AS Total_number_of_posts_created,
        coalesce(m.recent, 0) AS Number_of_posts_in_the_last_120_days
 FROM u LEFT JOIN m ON u.site = m.site AND u.id = m.id
 """
+
+SITE_USER_ACTIVITY_SQL = ("SELECT * FROM (" + USER_ACTIVITY_SQL
+                          + ") WHERE site = 'cooking.example'")
