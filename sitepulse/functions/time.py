@@ -12,7 +12,7 @@ def window_cutoff(as_of: Column, days: int = 120, cutoff: str = "exact") -> Colu
     """Start of the recent window.
 
     ``exact``: ``as_of`` minus ``days`` x 24 hours. ``midnight``: 00:00 of that
-    instant's calendar day, as the original distributed job's ``DATE_SUB`` gave.
+    instant's calendar day, as SQL ``DATE_SUB`` on a date gives.
     """
     if cutoff not in CUTOFF_MODES:
         raise ValueError(f"cutoff must be one of {CUTOFF_MODES}, not {cutoff!r}")

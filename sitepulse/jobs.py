@@ -44,14 +44,14 @@ def user_activity(spark: SparkSession, root: str, dump=None, as_of=None, days: i
 
 def user_activity_spark_compat(spark: SparkSession, root: str, dump=None, as_of=None,
                                days: int = 120) -> DataFrame:
-    """The flagship with the original distributed script's semantics."""
+    """The activity report with legacy SQL semantics (null counts, midnight cutoff)."""
     users, posts = _up(spark, root)
     return activity.user_activity_spark_compat(users, posts, dump, as_of, days)
 
 
 def user_activity_pandas_compat(spark: SparkSession, root: str, dump=None, as_of=None,
                                 days: int = 120) -> DataFrame:
-    """The flagship with the original single-machine script's semantics."""
+    """The activity report with legacy per-user-loop semantics (last post in id order)."""
     users, posts = _up(spark, root)
     return activity.user_activity_pandas_compat(users, posts, dump, as_of, days)
 

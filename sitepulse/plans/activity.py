@@ -15,7 +15,7 @@ distinct users. Aggregating before the join keeps the join input small and
 absorbs prolific owners, and both sides arrive hash-partitioned on the join
 key, so the join adds no shuffle of its own.
 
-Three semantic options reproduce the two original implementations:
+Three semantic options select between the two legacy definitions of the report:
 ``missing_counts`` (``zero`` or ``null`` for users without posts),
 ``last_by`` (``time``: greatest date; ``order``: the commented post with the
 greatest id) and ``cutoff`` (``exact`` instant or calendar ``midnight``).
@@ -49,7 +49,7 @@ MISSING_COUNTS = ("zero", "null")
 def activity_posts(posts: DataFrame) -> DataFrame:
     """Owned, tag-stripped posts reduced to the columns the metrics read.
 
-    ``body`` is cleaned as the original job did; no metric reads it, so
+    ``body`` is cleaned as part of the load; no metric reads it, so
     Catalyst drops the column (and the regex) from the scan.
     """
     owned = posts.where(F.col("owner_user_id").isNotNull())
@@ -104,13 +104,13 @@ def user_activity(users: DataFrame, posts: DataFrame, dump=None, as_of=None,
 
 def user_activity_spark_compat(users: DataFrame, posts: DataFrame, dump=None, as_of=None,
                                days: int = 120) -> DataFrame:
-    """The original distributed job: null counts, midnight cutoff, last by time."""
+    """Legacy SQL semantics: null counts, midnight cutoff, last by time."""
     return user_activity(users, posts, dump, as_of, days, "null", "time", "midnight")
 
 
 def user_activity_pandas_compat(users: DataFrame, posts: DataFrame, dump=None, as_of=None,
                                 days: int = 120) -> DataFrame:
-    """The original single-machine job: zero counts, exact cutoff, last in id order."""
+    """Legacy per-user-loop semantics: zero counts, exact cutoff, last in id order."""
     return user_activity(users, posts, dump, as_of, days, "zero", "order", "exact")
 
 
