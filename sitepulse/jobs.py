@@ -442,9 +442,7 @@ def extract_members(spark: SparkSession, root: str, archive_dir: str | None = No
     fetched = files.select(staging.site_of(staging.F.col("archive_file")).alias("site"),
                            staging.F.col("archive_file").alias("url"),
                            staging.F.concat(staging.F.lit(archive_dir + "/"), "archive_file").alias("path"))
-    out = f"{dest}/_extract_log"
-    archives.extract_members(fetched, dest, staging.WANTED_MEMBERS).write.mode("append").parquet(out)
-    return spark.read.parquet(out)
+    return archives.extract_members(fetched, dest, staging.WANTED_MEMBERS, out=f"{dest}/_extract_log")
 
 
 # ------------------------------------------------------ merges and loaders
@@ -598,21 +596,32 @@ def archive_to_database(spark: SparkSession, root: str, dest: str | None = None,
                         connections: int = 16, timeout: float = 30.0) -> DataFrame:
     """Whole run: stage new archives, read the staged XML, compute activity, append to the database.
 
-    Staged members are read as landed lines from ``<dest>/<site>/*.xml``;
-    sites that failed to stage contribute nothing. Returns the rows written.
+    Sites that failed to stage contribute nothing. Returns the rows written.
     """
     dest = dest or run_folder(spark, "staged")
-    plan = staging.stage_plan(load(spark, root, "listing_pages"), load(spark, root, "staging_log"),
-                              load(spark, root, "archive_members"))
-    staging.run_staging(spark, plan, dest, f"{dest}/_staging_log", connections, timeout)
-    lines = dump_xml.read_landed_lines(spark, f"{dest}/*/*.xml") if _has_xml(spark, dest) else \
-        spark.createDataFrame([], "file_path string, line_no bigint, line string, site string")
-    result = landing.landed_user_activity(lines, F.localtimestamp())
+    result = staging_user_activity(spark, load(spark, root, "listing_pages"),
+                                   load(spark, root, "staging_log"),
+                                   load(spark, root, "archive_members"), dest, connections, timeout)
     url = url or local_database_url()
     jdbc.write_jdbc(result, url, table)
     return jdbc.read_jdbc(spark, url, table, result.schema)
 
 
+def staging_user_activity(spark: SparkSession, pages: DataFrame, staging_log: DataFrame,
+                          members: DataFrame, dest: str, connections: int = 16,
+                          timeout: float = 30.0, as_of=None) -> DataFrame:
+    """Stage what the listing offers, then compute user activity from the staged files.
+
+    Staged members are read as landed lines from ``<dest>/<site>/*.xml``.
+    ``as_of`` defaults to the time of the run.
+    """
+    plan = staging.stage_plan(pages, staging_log, members)
+    staging.run_staging(spark, plan, dest, f"{dest}/_staging_log", connections, timeout)
+    lines = dump_xml.read_landed_lines(spark, f"{dest}/*/*.xml") if _has_xml(spark, dest) else \
+        spark.createDataFrame([], "file_path string, line_no bigint, line string, site string")
+    return landing.landed_user_activity(lines, F.localtimestamp() if as_of is None else as_of)
+
+
 def _has_xml(spark: SparkSession, dest: str) -> bool:
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{dest}/*/*.xml")
