@@ -36,10 +36,21 @@ def local_database_url(name: str | None = None) -> str:
 
 # ---------------------------------------------------------------- flagship
 
-def user_activity(spark: SparkSession, root: str, dump=None, as_of=None, days: int = 120) -> DataFrame:
-    """Every user of a dump with total posts, last commented post and recent posts."""
+def user_activity(spark: SparkSession, root: str, dump=None, as_of=None, days: int = 120,
+                  url: str | None = None, table: str = "USER_ACTIVITY", mode: str = "append",
+                  user: str | None = None, password: str | None = None,
+                  driver: str | None = None) -> DataFrame:
+    """Every user of a dump with total posts, last commented post and recent posts.
+
+    With a JDBC ``url`` the result is also written to ``table`` (appended by
+    default, created when absent) and the stored rows are returned.
+    """
     users, posts = _up(spark, root)
-    return activity.user_activity(users, posts, dump, as_of, days)
+    result = activity.user_activity(users, posts, dump, as_of, days)
+    if url is None:
+        return result
+    jdbc.write_jdbc(result, url, table, mode, user, password, driver)
+    return jdbc.read_jdbc(spark, url, table, result.schema, user, password, driver)
 
 
 def user_activity_spark_compat(spark: SparkSession, root: str, dump=None, as_of=None,
@@ -494,12 +505,17 @@ def _newest_dump_and_end(spark: SparkSession, root: str):
 
 
 def stream_user_activity(spark: SparkSession, root: str, work: str | None = None,
-                         days: int = 120) -> DataFrame:
-    """The flagship kept current by a checkpointed stream over arriving posts."""
+                         days: int = 120, url: str | None = None,
+                         table: str = "USER_ACTIVITY_UPDATES") -> DataFrame:
+    """The activity report kept current by a checkpointed stream over arriving posts.
+
+    Each micro-batch's changed owners are also appended to a database table.
+    """
     dump, as_of = _newest_dump_and_end(spark, root)
     work = work or run_folder(spark, "stream_user_activity")
+    deliver = streams.jdbc_delivery(url or local_database_url(), table)
     q = streams.start_user_activity(_stream(spark, root, "posts"), dump, as_of,
-                                    f"{work}/owners", f"{work}/checkpoint", days)
+                                    f"{work}/owners", f"{work}/checkpoint", days, deliver=deliver)
     streams.wait(q)
     return streams.user_activity_view(spark, load(spark, root, "users"), dump, f"{work}/owners", days)
 

@@ -94,3 +94,14 @@ def test_stream_live_activity_runs(spark, sf001, scratch):
     batch = jobs.user_activity(spark, sf001)
     assert got.count() == batch.count()
     assert rows_of(got.select("site", "id", activity.TOTAL)) == rows_of(batch.select("site", "id", activity.TOTAL))
+
+
+def test_stream_delivers_updates_to_database(spark, sf001, scratch):
+    from sitepulse import jobs as j
+    from sitepulse.sinks import jdbc
+
+    url = j.local_database_url()
+    jobs.stream_user_activity(spark, sf001, work=scratch, url=url, table="UPDATES")
+    delivered = jdbc.read_jdbc(spark, url, "UPDATES")
+    owners = read_current(spark, os.path.join(scratch, "owners"))
+    assert delivered.select("site", "owner_user_id").distinct().count() == owners.count() > 0
