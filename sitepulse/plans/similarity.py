@@ -28,24 +28,39 @@ def near_duplicate_titles(posts: DataFrame, dump=None, threshold: float = 0.8,
          .select("site", "id", title_words("title").alias("words"))
          .where(F.size("words") > 0))
     q = q.checkpoint(eager=True)
+    # Identical word sets are hashed once: a title repeated thousands of times
+    # is one entry per band bucket, not thousands.
+    sets = q.groupBy("site", "words").agg(F.min("id").alias("rep"))
+    members = q.join(sets, ["site", "words"]).select("site", "rep", "id")
     seeds = F.sequence(F.lit(1), F.lit(bands * rows))
     sig = F.transform(seeds, lambda s: F.array_min(F.transform(F.col("words"), lambda w: F.xxhash64(w, s))))
     band_keys = F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice(F.col("sig"), b * rows + 1, rows)).alias("h")))
-    banded = (q.select("site", "id", sig.alias("sig"))
-              .select("site", "id", F.explode(band_keys).alias("k"))
-              .select("site", "id", "k.band", "k.h"))
+    banded = (sets.select("site", "rep", sig.alias("sig"))
+              .select("site", "rep", F.explode(band_keys).alias("k"))
+              .select("site", "rep", "k.band", "k.h"))
     a, b = banded.alias("a"), banded.alias("b")
-    pairs = (a.join(b, (F.col("a.site") == F.col("b.site")) & (F.col("a.band") == F.col("b.band"))
-                    & (F.col("a.h") == F.col("b.h")) & (F.col("a.id") < F.col("b.id")))
-             .select(F.col("a.site").alias("site"), F.col("a.id").alias("id_a"),
-                     F.col("b.id").alias("id_b"))
-             .distinct())
-    wa = q.select("site", F.col("id").alias("id_a"), F.col("words").alias("wa"))
-    wb = q.select("site", F.col("id").alias("id_b"), F.col("words").alias("wb"))
-    scored = (pairs.join(wa, ["site", "id_a"]).join(wb, ["site", "id_b"])
-              .select("site", "id_a", "id_b",
-                      (F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb")))
-                      .alias("jaccard")))
-    return scored.where(F.col("jaccard") >= threshold)
+    candidates = (a.join(b, (F.col("a.site") == F.col("b.site")) & (F.col("a.band") == F.col("b.band"))
+                         & (F.col("a.h") == F.col("b.h")) & (F.col("a.rep") < F.col("b.rep")))
+                  .select(F.col("a.site").alias("site"), F.col("a.rep").alias("rep_a"),
+                          F.col("b.rep").alias("rep_b"))
+                  .distinct())
+    wa = sets.select("site", F.col("rep").alias("rep_a"), F.col("words").alias("wa"))
+    wb = sets.select("site", F.col("rep").alias("rep_b"), F.col("words").alias("wb"))
+    similar = (candidates.join(wa, ["site", "rep_a"]).join(wb, ["site", "rep_b"])
+               .select("site", "rep_a", "rep_b",
+                       (F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb")))
+                       .alias("jaccard"))
+               .where(F.col("jaccard") >= threshold))
+    ma = members.select("site", F.col("rep").alias("rep_a"), F.col("id").alias("x"))
+    mb = members.select("site", F.col("rep").alias("rep_b"), F.col("id").alias("y"))
+    across = (similar.join(ma, ["site", "rep_a"]).join(mb, ["site", "rep_b"])
+              .select("site", F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"),
+                      "jaccard"))
+    m1, m2 = members.alias("m1"), members.alias("m2")
+    within = (m1.join(m2, (F.col("m1.site") == F.col("m2.site")) & (F.col("m1.rep") == F.col("m2.rep"))
+                      & (F.col("m1.id") < F.col("m2.id")))
+              .select(F.col("m1.site").alias("site"), F.col("m1.id").alias("id_a"),
+                      F.col("m2.id").alias("id_b"), F.lit(1.0).alias("jaccard")))
+    return within.unionByName(across)
