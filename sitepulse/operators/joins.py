@@ -20,8 +20,8 @@ JOINED_COLUMNS = ["site", "id", "creation_date", "comment_count", "owner_user_id
 
 
 def _posts_with_users(posts: DataFrame, users: DataFrame, d, start=None) -> DataFrame:
-    p = tables.distinct_rows(tables.in_dump(posts, d), ["site", "id"],
-                             ["owner_user_id", "creation_date", "comment_count"])
+    p = tables.distinct_rows(tables.in_dump(posts, d).where(F.col("owner_user_id").isNotNull()),
+                             ["site", "id"], ["owner_user_id", "creation_date", "comment_count"])
     if start is not None:
         p = after(p, start)
     u = tables.distinct_rows(tables.in_dump(users, d), ["site", "id"], ["display_name"])

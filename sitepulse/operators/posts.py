@@ -38,14 +38,17 @@ def after(df: DataFrame, cutoff: Column) -> DataFrame:
 
 def clean_posts(posts: DataFrame, dump=None) -> DataFrame:
     """Distinct owned posts of a dump with HTML tags removed from ``body``."""
-    df = owned(tables.dump_posts(posts, dump))
+    d = tables.dump_value(dump, posts)
+    df = tables.distinct_rows(owned(tables.in_dump(posts, d)), ["site", "id"])
     return df.withColumn("body", strip_tags("body")).select(*POST_COLUMNS)
 
 
 def drop_ownerless(posts: DataFrame, dump=None) -> DataFrame:
     """Distinct posts of a dump that have an owner, known to users or not."""
-    df = tables.dump_posts(posts, dump, ["owner_user_id", "creation_date"])
-    return owned(df).select("site", "id", "owner_user_id", "creation_date")
+    d = tables.dump_value(dump, posts)
+    df = tables.distinct_rows(owned(tables.in_dump(posts, d)), ["site", "id"],
+                              ["owner_user_id", "creation_date"])
+    return df.select("site", "id", "owner_user_id", "creation_date")
 
 
 def commented_posts(posts: DataFrame, dump=None) -> DataFrame:

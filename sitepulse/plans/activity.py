@@ -95,7 +95,8 @@ def user_activity(users: DataFrame, posts: DataFrame, dump=None, as_of=None,
     end of that dump date.
     """
     d = tables.dump_value(dump, posts)
-    p = tables.distinct_rows(tables.in_dump(posts, d), ["site", "id"],
+    owned = tables.in_dump(posts, d).where(F.col("owner_user_id").isNotNull())
+    p = tables.distinct_rows(owned, ["site", "id"],
                              ["owner_user_id", "creation_date", "comment_count", "body"])
     u = tables.distinct_rows(tables.in_dump(users, d), ["site", "id"])
     return attach_activity(u, p, tables.as_of_value(as_of, d), days,

@@ -76,9 +76,9 @@ def monthly_posts_per_site(posts: DataFrame, dump=None) -> DataFrame:
 def top_posters_per_site(posts: DataFrame, dump=None, k: int = 10) -> DataFrame:
     """The k owners with most posts per site; ties broken by the smaller owner id."""
     d = tables.dump_value(dump, posts)
-    p = tables.distinct_rows(tables.in_dump(posts, d), ["site", "id"], ["owner_user_id"])
-    counts = (p.where(F.col("owner_user_id").isNotNull())
-              .groupBy("site", "owner_user_id").agg(F.count(F.lit(1)).alias("posts")))
+    p = tables.distinct_rows(tables.in_dump(posts, d).where(F.col("owner_user_id").isNotNull()),
+                             ["site", "id"], ["owner_user_id"])
+    counts = p.groupBy("site", "owner_user_id").agg(F.count(F.lit(1)).alias("posts"))
     w = Window.partitionBy("site").orderBy(F.desc("posts"), F.asc("owner_user_id"))
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("site", F.col("rank").cast("int"), "owner_user_id", "posts")
@@ -141,9 +141,8 @@ def signup_to_first_post(users: DataFrame, posts: DataFrame, dump=None) -> DataF
     """First post time of each user and whole days since sign-up (floored)."""
     d = tables.dump_value(dump, posts)
     u = tables.distinct_rows(tables.in_dump(users, d), ["site", "id"], ["creation_date"])
-    first = (tables.distinct_rows(tables.in_dump(posts, d), ["site", "id"],
-                                  ["owner_user_id", "creation_date"])
-             .where(F.col("owner_user_id").isNotNull())
+    first = (tables.distinct_rows(tables.in_dump(posts, d).where(F.col("owner_user_id").isNotNull()),
+                                  ["site", "id"], ["owner_user_id", "creation_date"])
              .groupBy("site", F.col("owner_user_id").alias("id"))
              .agg(F.min("creation_date").alias("first_post_at")))
     out = u.join(first, ["site", "id"], "left")
@@ -163,9 +162,8 @@ def signup_cohort_retention(users: DataFrame, posts: DataFrame, comments: DataFr
     u = tables.distinct_rows(tables.in_dump(users, d), ["site", "id"], ["creation_date"])
     u = u.select("site", "id", F.col("creation_date").alias("signed_up"),
                  month_start("creation_date").alias("cohort_month"))
-    p = (tables.distinct_rows(tables.in_dump(posts, d), ["site", "id"],
-                              ["owner_user_id", "creation_date"])
-         .where(F.col("owner_user_id").isNotNull())
+    p = (tables.distinct_rows(tables.in_dump(posts, d).where(F.col("owner_user_id").isNotNull()),
+                              ["site", "id"], ["owner_user_id", "creation_date"])
          .select("site", F.col("owner_user_id").alias("user_id"), "creation_date"))
     c = (tables.distinct_rows(comments, ["site", "id"], ["user_id", "creation_date"])
          .where(F.col("user_id").isNotNull()).select("site", "user_id", "creation_date"))
@@ -195,9 +193,8 @@ def user_posting_sessions(posts: DataFrame, dump=None, gap_minutes: int = 30) ->
     d = tables.dump_value(dump, posts)
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
     owner = ["site", "owner_user_id"]
-    times = (tables.distinct_rows(tables.in_dump(posts, d), ["site", "id"],
-                                  ["owner_user_id", "creation_date"])
-             .where(F.col("owner_user_id").isNotNull())
+    times = (tables.distinct_rows(tables.in_dump(posts, d).where(F.col("owner_user_id").isNotNull()),
+                                  ["site", "id"], ["owner_user_id", "creation_date"])
              .groupBy(*owner, F.col("creation_date").alias("t")).agg(F.count(F.lit(1)).alias("n"))
              .withColumn("month", month_start("t")))
     months = times.groupBy(*owner, "month").agg(F.max("t").alias("month_last"))

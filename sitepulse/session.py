@@ -21,6 +21,22 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for a large cluster reading tens of TB: shuffle partitions
+# sized for ~256 MB each after AQE coalescing, large scan splits, a broadcast
+# threshold Spark checks against measured sizes, and skew splitting for
+# joins whose keys are hot (user -1, very common titles).
+LARGE_SCALE_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "sitepulse", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume."""
