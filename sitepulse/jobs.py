@@ -139,7 +139,7 @@ def posts_of_user(spark: SparkSession, root: str, site: str | None = None,
     """Posts of one user of one site (by default user -1 of the first listed site)."""
     posts = load(spark, root, "posts")
     if site is None:
-        site = load(spark, root, "sites").agg({"site": "min"}).first()[0]
+        site = load(spark, root, "sites").select(F.min("site")).scalar()
     return post_ops.posts_of_user(posts, site, user_id, dump, filter)
 
 

@@ -70,15 +70,16 @@ def recent_posts(posts: DataFrame, dump=None, as_of=None, days: int = 120,
 POST_FILTERS = ("all", "commented", "recent")
 
 
-def posts_of_user(posts: DataFrame, site: str, user_id: int, dump=None,
+def posts_of_user(posts: DataFrame, site, user_id: int, dump=None,
                   filter: str = "all", as_of=None, days: int = 120,
                   cutoff: str = "exact") -> DataFrame:
     """Distinct posts of one user of one site, optionally commented or recent only."""
     if filter not in POST_FILTERS:
         raise ValueError(f"filter must be one of {POST_FILTERS}, not {filter!r}")
     d = tables.dump_value(dump, posts)
+    site_value = site if isinstance(site, Column) else F.lit(site)
     mine = tables.in_dump(posts, d).where(
-        (F.col("site") == F.lit(site)) & (F.col("owner_user_id") == F.lit(user_id)))
+        (F.col("site") == site_value) & (F.col("owner_user_id") == F.lit(user_id)))
     df = tables.distinct_rows(mine, ["site", "id"],
                               ["post_type_id", "creation_date", "comment_count"])
     if filter == "commented":

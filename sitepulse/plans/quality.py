@@ -33,10 +33,14 @@ def integrity_report(users: DataFrame, posts: DataFrame, comments: DataFrame,
                      votes: DataFrame, dump=None) -> DataFrame:
     """Violations per (check, site); only checks with violations appear."""
     d = tables.dump_value(dump, posts)
-    dump_posts = tables.in_dump(posts, d)
-    p = tables.distinct_rows(dump_posts, ["site", "id"],
-                             ["post_type_id", "parent_id", "owner_user_id", "creation_date"])
-    u_keys = tables.distinct_rows(tables.in_dump(users, d), ["site", "id"], [])
+    # One keyed aggregation per table yields both the distinct rows and the
+    # number of copies of each, so repeats need no second shuffle.
+    p = (tables.in_dump(posts, d).groupBy("site", "id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        *[F.first(c).alias(c) for c in ("post_type_id", "parent_id", "owner_user_id", "creation_date")]))
+    p = p.checkpoint(eager=True)
+    u_keys = (tables.in_dump(users, d).groupBy("site", "id")
+              .agg(F.count(F.lit(1)).alias("copies")))
     all_post_keys = posts.select("site", "id").distinct()
     c = tables.distinct_rows(comments, ["site", "id"], ["post_id", "creation_date"])
 
@@ -44,7 +48,7 @@ def integrity_report(users: DataFrame, posts: DataFrame, comments: DataFrame,
 
     per_owner = (p.where(F.col("owner_user_id").isNotNull())
                  .groupBy("site", F.col("owner_user_id").alias("id")).agg(F.count(F.lit(1)).alias("n")))
-    unknown_owner = _per_site(per_owner.join(u_keys, ["site", "id"], "left_anti"),
+    unknown_owner = _per_site(per_owner.join(u_keys.select("site", "id"), ["site", "id"], "left_anti"),
                               "posts_unknown_owner", "n")
 
     per_parent = (p.where(F.col("post_type_id") == 2)
@@ -70,13 +74,13 @@ def integrity_report(users: DataFrame, posts: DataFrame, comments: DataFrame,
 
     future = _per_site(p.where(F.col("creation_date") >= tables.dump_end(d)), "future_posts")
 
-    def repeats(df: DataFrame, check: str) -> DataFrame:
-        per_key = df.groupBy("site", "id").agg((F.count(F.lit(1)) - 1).alias("n"))
-        return _per_site(per_key.where(F.col("n") > 0), check, "n")
+    def repeats(per_key: DataFrame, check: str) -> DataFrame:
+        extra = per_key.select("site", (F.col("copies") - 1).alias("n")).where(F.col("n") > 0)
+        return _per_site(extra, check, "n")
 
     parts = [without_owner, unknown_owner, unknown_question, unknown_post, before_post,
-             votes_unknown, future, repeats(dump_posts, "repeated_post_rows"),
-             repeats(tables.in_dump(users, d), "repeated_user_rows")]
+             votes_unknown, future, repeats(p, "repeated_post_rows"),
+             repeats(u_keys, "repeated_user_rows")]
     report = reduce(DataFrame.unionByName, parts)
     return report.where(F.col("violations") > 0)
 

@@ -42,3 +42,13 @@ def test_report_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), duck(odd), sql)
+
+
+def test_integrity_limits_fail_the_load(spark, sf001, scratch):
+    from sitepulse.plans.quality import IntegrityError
+    report = jobs.integrity_report(spark, sf001, out=scratch)
+    worst = report.where("check = 'posts_without_owner'").agg({"violations": "max"}).first()[0]
+    assert worst > 0
+    jobs.integrity_report(spark, sf001, out=scratch + "-ok", limits={"posts_without_owner": worst})
+    with pytest.raises(IntegrityError):
+        jobs.integrity_report(spark, sf001, out=scratch + "-bad", limits={"posts_without_owner": worst - 1})
