@@ -10,6 +10,7 @@ executor recover from the last checkpoint instead of iteration zero.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,9 +41,10 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
         parent = moved.select("site", F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = (moved.join(parent, ["site", "label"], "left")
                   .select("site", "node", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        jumped = _cut(jumped, i)
+        jumped = _cut(jumped, i).persist(StorageLevel.MEMORY_AND_DISK)
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), ["site", "node"])
                    .where(F.col("label") != F.col("old")).limit(1).count())
+        labels.unpersist()
         labels = jumped
         if changed == 0:
             break

@@ -274,11 +274,14 @@ def exact_duplicate_titles(posts: DataFrame, dump=None) -> DataFrame:
     in one window task.
     """
     d = tables.dump_value(dump, posts)
+    # The Python key function runs once per question: the keyed rows are
+    # checkpointed before both the grouping and the join read them. Null
+    # keys (empty titles) never match in the equi-join.
     q = _questions(posts, d, ["title"]).select("site", "id", title_key("title").alias("key"))
-    q = q.where(F.col("key").isNotNull())
+    q = q.checkpoint(eager=True)
     groups = q.groupBy("site", "key").agg(F.min("id").alias("group_id"),
                                           F.count(F.lit(1)).alias("group_size"))
-    groups = groups.where(F.col("group_size") >= 2)
+    groups = groups.where(F.col("key").isNotNull() & (F.col("group_size") >= 2))
     return q.join(groups, ["site", "key"]).select("site", "id", "group_id", "group_size")
 
 
