@@ -472,6 +472,17 @@ def upsert_user_activity(spark: SparkSession, root: str, target: str | None = No
     return snapshots.upsert_user_activity(spark, users, posts, target, as_of, days)
 
 
+def user_activity_by_dump(spark: SparkSession, root: str, days: int = 120) -> DataFrame:
+    """The activity report for every dump in one pass."""
+    users, posts = _up(spark, root)
+    return snapshots.user_activity_by_dump(users, posts, days)
+
+
+def dump_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Posts new, changed, deleted and unchanged per site since the previous dump."""
+    return snapshots.dump_changes(load(spark, root, "posts"))
+
+
 def load_comments_votes(spark: SparkSession, root: str, url: str | None = None,
                         user: str | None = None, password: str | None = None,
                         driver: str | None = None, mode: str = "append") -> DataFrame:

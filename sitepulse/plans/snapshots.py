@@ -7,7 +7,7 @@ thing read on the driver. Rerunning a dump rewrites the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitepulse.plans.activity import user_activity
@@ -35,3 +35,88 @@ def upsert_user_activity(spark: SparkSession, users: DataFrame, posts: DataFrame
     for d in dumps or dump_dates(posts):
         merge_into(spark, target, user_activity(users, posts, d, as_of, days), ["site", "id"])
     return read_current(spark, target)
+
+
+def user_activity_by_dump(users: DataFrame, posts: DataFrame, days: int = 120) -> DataFrame:
+    """The activity report for every dump at once, each dump with its own as_of.
+
+    One pass over all dumps: posts are de-duplicated per (dump_date, site, id)
+    and aggregated per (dump_date, site, owner); ``as_of`` is the end of each
+    row's dump date. Equals the union of the per-dump reports.
+    """
+    from sitepulse.plans.activity import LAST, TOTAL, recent_column
+
+    p = tables.distinct_rows(posts.where(F.col("owner_user_id").isNotNull()),
+                             ["dump_date", "site", "id"], ["owner_user_id", "creation_date", "comment_count"])
+    start = tables.dump_end(F.col("dump_date")) - F.make_dt_interval(F.lit(days))
+    m = p.groupBy("dump_date", "site", F.col("owner_user_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.max(F.when(F.col("comment_count") > 0, F.col("creation_date"))).alias("last_at"),
+        F.count_if(F.col("creation_date") > start).alias("recent"))
+    u = tables.distinct_rows(users, ["dump_date", "site", "id"])
+    out = u.join(m, ["dump_date", "site", "id"], "left")
+    return out.select(*u.columns,
+                      F.coalesce("total", F.lit(0)).cast("bigint").alias(TOTAL),
+                      F.col("last_at").alias(LAST),
+                      F.coalesce("recent", F.lit(0)).cast("bigint").alias(recent_column(days)))
+
+
+CHANGE_COLUMNS = ["score", "comment_count", "last_activity_date", "closed_date", "answer_count"]
+
+
+def dump_changes(posts: DataFrame) -> DataFrame:
+    """Per site and dump: posts new, changed, deleted and unchanged since the previous dump.
+
+    Each snapshot row meets the same post's row of the previous dump in one
+    full outer join on (site, id, dump). The dump order comes from the
+    distinct dump dates, a handful of rows.
+    """
+    snap = tables.distinct_rows(posts, ["dump_date", "site", "id"], CHANGE_COLUMNS)
+    dumps = posts.select("dump_date").distinct()
+    order = Window.orderBy("dump_date")
+    steps = dumps.select(F.col("dump_date"), F.lag("dump_date").over(order).alias("prev_dump"))
+    cur = snap.join(F.broadcast(steps), "dump_date").select(
+        "site", "id", "dump_date", "prev_dump", F.struct(*CHANGE_COLUMNS).alias("now"))
+    nxt = steps.select(F.col("prev_dump").alias("from_dump"), F.col("dump_date").alias("to_dump"))
+    before = (snap.join(F.broadcast(nxt), snap["dump_date"] == nxt["from_dump"])
+              .select("site", "id", F.col("to_dump").alias("dump_date"), F.struct(*CHANGE_COLUMNS).alias("was")))
+    both = cur.join(before, ["site", "id", "dump_date"], "full_outer")
+    kind = (F.when(F.col("was").isNull(), "new").when(F.col("now").isNull(), "deleted")
+            .when(F.col("now") == F.col("was"), "unchanged").otherwise("changed"))
+    counted = both.groupBy("site", "dump_date").agg(
+        *[F.count_if(kind == k).alias(f"{k}_posts") for k in ("new", "changed", "deleted", "unchanged")])
+    return counted
+
+
+USER_ACTIVITY_BY_DUMP_SQL = """
+WITH p AS (SELECT DISTINCT dump_date, site, id, owner_user_id, creation_date, comment_count FROM posts
+           WHERE owner_user_id IS NOT NULL),
+u AS (SELECT DISTINCT * FROM users),
+m AS (SELECT dump_date, site, owner_user_id AS id, count(*) AS total,
+             max(CASE WHEN comment_count > 0 THEN creation_date END) AS last_at,
+             count(*) FILTER (WHERE creation_date > CAST(dump_date + 1 AS TIMESTAMP) - INTERVAL 120 DAY) AS recent
+      FROM p GROUP BY 1, 2, 3)
+SELECT u.*, coalesce(m.total, 0), m.last_at, coalesce(m.recent, 0)
+FROM u LEFT JOIN m ON u.dump_date = m.dump_date AND u.site = m.site AND u.id = m.id
+"""
+
+DUMP_CHANGES_SQL = """
+WITH s AS (SELECT DISTINCT dump_date, site, id, score, comment_count, last_activity_date, closed_date,
+                  answer_count FROM posts),
+d AS (SELECT dump_date, lag(dump_date) OVER (ORDER BY dump_date) AS prev_dump
+      FROM (SELECT DISTINCT dump_date FROM posts)),
+cur AS (SELECT s.*, d.prev_dump FROM s JOIN d USING (dump_date)),
+was AS (SELECT s.*, d.dump_date AS next_dump FROM s JOIN d ON d.prev_dump = s.dump_date),
+j AS (SELECT coalesce(c.site, w.site) AS site, coalesce(c.dump_date, w.next_dump) AS dump_date,
+             CASE WHEN w.id IS NULL THEN 'new' WHEN c.id IS NULL THEN 'deleted'
+                  WHEN c.score IS NOT DISTINCT FROM w.score
+                   AND c.comment_count IS NOT DISTINCT FROM w.comment_count
+                   AND c.last_activity_date IS NOT DISTINCT FROM w.last_activity_date
+                   AND c.closed_date IS NOT DISTINCT FROM w.closed_date
+                   AND c.answer_count IS NOT DISTINCT FROM w.answer_count THEN 'unchanged'
+                  ELSE 'changed' END AS kind
+      FROM cur c FULL OUTER JOIN was w ON c.site = w.site AND c.id = w.id AND c.dump_date = w.next_dump)
+SELECT site, dump_date, count(*) FILTER (WHERE kind = 'new'), count(*) FILTER (WHERE kind = 'changed'),
+       count(*) FILTER (WHERE kind = 'deleted'), count(*) FILTER (WHERE kind = 'unchanged')
+FROM j GROUP BY 1, 2
+"""

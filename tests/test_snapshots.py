@@ -85,3 +85,21 @@ def test_messages_keep_nulls(spark, sf0001):
     first = json.loads(msgs[0].value)
     assert set(first) == set(result.columns)
     assert msgs[0].key == f"{first['site']}:{first['id']}"
+
+
+def test_activity_by_dump_equals_union_of_dumps(spark, sf001):
+    from sitepulse.plans import snapshots as snaps
+    users, posts = load(spark, sf001, "users"), load(spark, sf001, "posts")
+    got = snaps.user_activity_by_dump(users, posts)
+    parts = [activity.user_activity(users, posts, d) for d in snaps.dump_dates(posts)]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    assert rows_of(got) == rows_of(union)
+    assert_same(got, duck(sf001), snaps.USER_ACTIVITY_BY_DUMP_SQL)
+
+
+def test_dump_changes_matches_sql(spark, sf001, odd):
+    from sitepulse.plans import snapshots as snaps
+    for root in (sf001, odd):
+        assert_same(jobs.dump_changes(spark, root), duck(root), snaps.DUMP_CHANGES_SQL)
