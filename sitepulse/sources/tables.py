@@ -50,13 +50,26 @@ def dump_end(dump: Column) -> Column:
     return F.date_add(dump, 1).cast("timestamp_ntz")
 
 
+def timestamp_literal(value) -> Column:
+    """A wall-clock instant as a ``timestamp_ntz`` literal, independent of any time zone.
+
+    Accepts a Column (returned as is), a ``datetime`` or ISO-8601 text; the
+    value goes through its ISO text, never through the local or session zone.
+    """
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, dt.datetime):
+        value = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        value = dt.datetime.combine(value, dt.time()).isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def as_of_value(as_of, dump: Column) -> Column:
     """The reference instant of a job; defaults to the end of the dump date."""
     if as_of is None:
         return dump_end(dump)
-    if isinstance(as_of, str):
-        as_of = dt.datetime.fromisoformat(as_of)
-    return F.lit(as_of).cast("timestamp_ntz")
+    return timestamp_literal(as_of)
 
 
 def distinct_rows(df: DataFrame, key: list[str], cols: list[str] | None = None) -> DataFrame:

@@ -93,7 +93,30 @@ def test_site_filter_and_url(spark, sf001):
     assert rows_of(one) == rows_of(full.where(full.site == site))
 
 
-def test_plan_scans_posts_once_without_python(spark, sf001):
-    plan = jobs.user_activity(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "body" not in plan.split("ReadSchema")[0] or "regexp_replace" not in plan
+def _formatted_plan(df) -> str:
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(
+        df._jdf.queryExecution(), "formatted")
+
+
+def test_plan_reads_posts_once_prunes_body_and_joins_once(spark, sf001):
+    plan = _formatted_plan(jobs.user_activity(spark, sf001))
+    main = plan.split("===== Subqueries =====")[0]
+    assert "EvalPython" not in plan
+    scans = [blk for blk in main.split("\n\n") if "Scan parquet" in blk and "posts.parquet" in blk]
+    assert len(scans) == 1
+    assert "body" not in scans[0].split("ReadSchema:")[1]
+    assert "IsNotNull(owner_user_id)" in scans[0]
+    tree = main.split("\n\n")[0]
+    assert tree.count("Join") == 1
+
+
+def test_as_of_literal_ignores_time_zones(spark):
+    from sitepulse.sources.tables import timestamp_literal
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = spark.range(1).select(timestamp_literal(T(2022, 3, 13, 2, 30)).alias("t")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == T(2022, 3, 13, 2, 30)
