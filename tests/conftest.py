@@ -23,7 +23,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", 8)
+    scratch = tempfile.mkdtemp(prefix="sitepulse-session-")
+    session = build_session("local[4]", 8, extra={
+        "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={os.path.join(scratch, 'derby.log')}",
+    })
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sitepulse-ckpt-"))
     yield session
