@@ -105,3 +105,62 @@ def test_stream_delivers_updates_to_database(spark, sf001, scratch):
     delivered = jdbc.read_jdbc(spark, url, "UPDATES")
     owners = read_current(spark, os.path.join(scratch, "owners"))
     assert delivered.select("site", "owner_user_id").distinct().count() == owners.count() > 0
+
+
+def _run_twice(spark, sf001, scratch, table, start):
+    """Feed half the files, stop, then the rest plus a repeated file, on one checkpoint."""
+    src = os.path.join(scratch, "in")
+    paths = _split(sf001, table, src, 4)
+    schema = load(spark, sf001, table).schema
+    _hide(paths[2:])
+    streams.wait(*_as_tuple(start(streams.read_stream(spark, src, schema, "*.parquet", 1))))
+    _show(paths[2:])
+    pq.write_table(pq.read_table(paths[1]), os.path.join(src, "part-998.parquet"))
+    streams.wait(*_as_tuple(start(streams.read_stream(spark, src, schema, "*.parquet", 1))))
+
+
+def _as_tuple(q):
+    return q if isinstance(q, tuple) else (q,)
+
+
+def test_restart_comment_counts(spark, sf001, scratch):
+    target, ckpt = os.path.join(scratch, "counts"), os.path.join(scratch, "ckpt")
+    _run_twice(spark, sf001, scratch, "comments",
+               lambda s: streams.start_user_comment_counts(s, target, ckpt))
+    sql = """SELECT site, user_id, count(DISTINCT id), max(creation_date) FROM comments
+             WHERE user_id IS NOT NULL GROUP BY 1, 2"""
+    assert_same(read_current(spark, target), duck(sf001), sql)
+
+
+def test_restart_dedup_posts(spark, sf001, scratch):
+    target, ckpt = os.path.join(scratch, "posts"), os.path.join(scratch, "ckpt")
+    _run_twice(spark, sf001, scratch, "posts", lambda s: streams.start_dedup_posts(s, target, ckpt))
+    want = load(spark, sf001, "posts").dropDuplicates(["site", "id", "dump_date"])
+    assert rows_of(spark.read.parquet(target).select(*want.columns)) == rows_of(want)
+
+
+def test_restart_landed_posts(spark, sf001, scratch):
+    target, bad, ckpt = (os.path.join(scratch, n) for n in ("typed", "bad", "ckpt"))
+    _run_twice(spark, sf001, scratch, "dump_lines",
+               lambda s: streams.start_landed_posts(s, target, bad, ckpt))
+    names = [f[0] for f in dump_xml.POSTS]
+    typed = spark.read.parquet(target)
+    got = typed.select(typed["site"].cast("string").alias("site"), "file_path", *names)
+    assert rows_of(got) == rows_of(dump_xml.parse_posts(load(spark, sf001, "dump_lines")))
+
+
+def test_restart_posts_per_hour(spark, sf001, scratch):
+    target, future, ckpt = (os.path.join(scratch, n) for n in ("hourly", "future", "ckpt"))
+    _, as_of = jobs._newest_dump_and_end(spark, sf001)
+    _run_twice(spark, sf001, scratch, "posts",
+               lambda s: streams.start_posts_per_hour(s, as_of, target, future, ckpt))
+    sql = """
+    WITH d AS (SELECT CAST(max(dump_date) + 1 AS TIMESTAMP) AS as_of FROM posts),
+    p AS (SELECT site, id, arg_min(post_type_id, 0) AS t, arg_min(creation_date, 0) AS c FROM posts
+          WHERE post_type_id IN (1, 2) AND creation_date <= (SELECT as_of FROM d) GROUP BY site, id)
+    SELECT site, date_trunc('hour', c), count(*) FILTER (WHERE t = 1), count(*) FILTER (WHERE t = 2)
+    FROM p GROUP BY 1, 2
+    """
+    assert_same(read_current(spark, target).select("site", "hour_start", "questions", "answers"),
+                duck(sf001), sql)
+    assert spark.read.parquet(future).count() > 0
