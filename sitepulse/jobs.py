@@ -472,6 +472,13 @@ def upsert_user_activity(spark: SparkSession, root: str, target: str | None = No
     return snapshots.upsert_user_activity(spark, users, posts, target, as_of, days)
 
 
+# Reference SQL (DuckDB dialect) for the rows the loader writes per table and site.
+LOAD_COMMENTS_VOTES_SQL = """
+SELECT 'comments', site, count(DISTINCT id) FROM comments GROUP BY site
+UNION ALL SELECT 'votes', site, count(*) FROM votes GROUP BY site
+"""
+
+
 def user_activity_by_dump(spark: SparkSession, root: str, days: int = 120) -> DataFrame:
     """The activity report for every dump in one pass."""
     users, posts = _up(spark, root)

@@ -120,3 +120,15 @@ SELECT site, dump_date, count(*) FILTER (WHERE kind = 'new'), count(*) FILTER (W
        count(*) FILTER (WHERE kind = 'deleted'), count(*) FILTER (WHERE kind = 'unchanged')
 FROM j GROUP BY 1, 2
 """
+
+MERGE_POST_SNAPSHOTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM posts),
+l AS (SELECT *, row_number() OVER (PARTITION BY site, id ORDER BY dump_date DESC) AS rn FROM r)
+SELECT * EXCLUDE (rn), dump_date <> (SELECT max(dump_date) FROM posts) AS is_deleted FROM l WHERE rn = 1
+"""
+
+UPSERT_USER_ACTIVITY_SQL = """
+WITH a AS (""" + USER_ACTIVITY_BY_DUMP_SQL + """),
+r AS (SELECT *, row_number() OVER (PARTITION BY site, id ORDER BY dump_date DESC) AS rn FROM a)
+SELECT * EXCLUDE (rn) FROM r WHERE rn = 1
+"""

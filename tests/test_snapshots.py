@@ -10,11 +10,7 @@ from sitepulse.sinks.merge import merge_into, read_current
 from sitepulse.sources.tables import load
 from tests.compare import assert_same, duck, rows_of
 
-MERGED_POSTS_SQL = """
-WITH r AS (SELECT DISTINCT * FROM posts),
-l AS (SELECT *, row_number() OVER (PARTITION BY site, id ORDER BY dump_date DESC) AS rn FROM r)
-SELECT * EXCLUDE (rn), dump_date <> (SELECT max(dump_date) FROM posts) AS is_deleted FROM l WHERE rn = 1
-"""
+MERGED_POSTS_SQL = snapshots.MERGE_POST_SNAPSHOTS_SQL
 
 
 def test_merge_post_snapshots(spark, sf001, scratch):
@@ -103,3 +99,12 @@ def test_dump_changes_matches_sql(spark, sf001, odd):
     from sitepulse.plans import snapshots as snaps
     for root in (sf001, odd):
         assert_same(jobs.dump_changes(spark, root), duck(root), snaps.DUMP_CHANGES_SQL)
+
+
+def test_upsert_matches_sql(spark, sf001, scratch):
+    got = jobs.upsert_user_activity(spark, sf001, target=os.path.join(scratch, "ua"))
+    assert_same(got, duck(sf001), snapshots.UPSERT_USER_ACTIVITY_SQL)
+
+
+def test_loader_counts_match_sql(spark, sf0001):
+    assert_same(jobs.load_comments_votes(spark, sf0001), duck(sf0001), jobs.LOAD_COMMENTS_VOTES_SQL)
