@@ -443,3 +443,13 @@ SELECT a.site, a.day, a.posts_day,
         WHERE b.site = a.site AND b.day BETWEEN a.day - 6 AND a.day) AS posts_7d
 FROM daily a
 """
+
+# RE2 has no look-behind; consuming the preceding white space instead finds
+# the same mentions, since a name never contains white space.
+COMMENT_MENTIONS_SQL = """
+WITH c AS (SELECT DISTINCT site, id, text FROM comments),
+m AS (SELECT site, id, unnest(list_distinct(list_transform(
+          regexp_extract_all(text, '(?:^|[\\s\\x0B\\pZ])@([\\pL\\pN_]+)', 1), lambda x: lower(x)))) AS name
+      FROM c)
+SELECT site, name, count(*) FROM m GROUP BY site, name
+"""

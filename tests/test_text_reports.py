@@ -94,3 +94,14 @@ def test_approx_score_quantiles_rank_error(spark, which):
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(s) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_mentions_and_landed_activity_match_sql(spark, which):
+    from sitepulse.plans import landing
+    from tests.compare import assert_same, duck
+    root = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    con = duck(root)
+    assert_same(jobs.comment_mentions(spark, root), con, analytics.COMMENT_MENTIONS_SQL)
+    lines = spark.read.parquet(os.path.join(root, "dump_lines.parquet"))
+    assert_same(landing.landed_user_activity(lines), con, landing.LANDED_USER_ACTIVITY_SQL)
