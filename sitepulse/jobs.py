@@ -81,7 +81,7 @@ def user_activity_to_database(spark: SparkSession, root: str, url: str | None =
 
 
 def site_user_activity(spark: SparkSession, root: str,
-                       archive_url: str = "https://dumps.example/stackexchange/cooking.example.7z",
+                       archive_url: str = "https://dumps.example/qa-dumps/cooking.example.7z",
                        url: str | None = None, table: str = "SITE_USER_ACTIVITY",
                        dump=None, as_of=None, days: int = 120) -> DataFrame:
     """The flagship for the site an archive URL names, appended to a database table."""
