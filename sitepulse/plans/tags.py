@@ -72,12 +72,15 @@ def approx_top_tags(posts: DataFrame, dump=None, support: float = 0.01) -> DataF
     """Network-wide heavy-hitter tags: counts above ``support`` of all tag incidences.
 
     Counting per tag is a single pass with map-side combining, and exact, so
-    the reported counts never over- or under-count; the total incidences come
-    from the same per-tag counts as a scalar subquery, never through one task
+    the reported counts never over- or under-count; the total incidences are
+    summed from the checkpointed per-tag counts, never through one task
     holding all tags.
     """
     counts = question_tags(posts, dump).groupBy("tag").agg(
         F.count(F.lit(1)).alias("questions_est"))
+    # One row per tag: checkpointed so the total and the filter share one
+    # pass over the questions instead of each recomputing the counts.
+    counts = counts.checkpoint(eager=True)
     total = counts.select(F.sum("questions_est")).scalar()
     return counts.where(F.col("questions_est") > F.lit(support) * total)
 
