@@ -33,8 +33,8 @@ def approx_score_quantiles(posts: DataFrame, dump=None, accuracy: int = 10_000)
     ``accuracy`` 10,000 bounds the rank error by n / 10,000, well inside 1%.
     """
     d = tables.dump_value(dump, posts)
-    p = tables.distinct_rows(tables.in_dump(posts, d), ["site", "id"], ["post_type_id", "score"])
-    p = p.where(F.col("post_type_id").isin(1, 2))
+    typed = tables.in_dump(posts, d).where(F.col("post_type_id").isin(1, 2))
+    p = tables.distinct_rows(typed, ["site", "id"], ["post_type_id", "score"])
     q = F.percentile_approx("score", [0.5, 0.9, 0.99], accuracy)
     g = p.groupBy("site", "post_type_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return g.select("site", "post_type_id", "n",

@@ -22,14 +22,19 @@ from sitepulse.functions.time import month_start
 from sitepulse.sources import tables
 
 
+def _of_type(posts: DataFrame, d, post_type: int, cols: list[str]) -> DataFrame:
+    # Repeats are exact copies, so the type filter may run before the
+    # de-duplication: it reaches the Parquet scan and only that type is shuffled.
+    mine = tables.in_dump(posts, d).where(F.col("post_type_id") == post_type)
+    return tables.distinct_rows(mine, ["site", "id"], ["post_type_id"] + cols)
+
+
 def _questions(posts: DataFrame, d, cols: list[str]) -> DataFrame:
-    df = tables.distinct_rows(tables.in_dump(posts, d), ["site", "id"], ["post_type_id"] + cols)
-    return df.where(F.col("post_type_id") == 1)
+    return _of_type(posts, d, 1, cols)
 
 
 def _answers(posts: DataFrame, d, cols: list[str]) -> DataFrame:
-    df = tables.distinct_rows(tables.in_dump(posts, d), ["site", "id"], ["post_type_id"] + cols)
-    return df.where(F.col("post_type_id") == 2)
+    return _of_type(posts, d, 2, cols)
 
 
 # ------------------------------------------------------------------ sites

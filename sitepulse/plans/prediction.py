@@ -58,11 +58,11 @@ def close_prediction(spark: SparkSession, users: DataFrame, posts: DataFrame, mo
                      dump=None) -> DataFrame:
     """Probability that each held-out question of the dump gets closed."""
     d = tables.dump_value(dump, posts)
-    q = tables.distinct_rows(tables.in_dump(posts, d), ["site", "id"],
-                             ["post_type_id", "owner_user_id", "creation_date", "score", "view_count",
+    questions = tables.in_dump(posts, d).where(F.col("post_type_id") == 1)
+    q = tables.distinct_rows(questions, ["site", "id"],
+                             ["owner_user_id", "creation_date", "score", "view_count",
                               "answer_count", "comment_count", "favorite_count", "title", "tags",
                               "body", "accepted_answer_id", "closed_date"])
-    q = q.where(F.col("post_type_id") == 1)
     text = strip_tags("body")
     score = F.col("score").cast("double")
     ex = q.join(_owner_features(users, d), ["site", "owner_user_id"], "left").select(

@@ -23,11 +23,11 @@ def near_duplicate_titles(posts: DataFrame, dump=None, threshold: float = 0.8,
                           bands: int = 20, rows: int = 5) -> DataFrame:
     """Pairs of questions of one site whose title word sets have Jaccard >= threshold."""
     d = tables.dump_value(dump, posts)
-    q = tables.distinct_rows(tables.in_dump(posts, d), ["site", "id"], ["post_type_id", "title"])
+    questions = tables.in_dump(posts, d).where(F.col("post_type_id") == 1)
+    q = tables.distinct_rows(questions, ["site", "id"], ["title"])
     # The Python word-set function runs once per question: its output is
     # checkpointed before anything filters or reads it twice.
-    q = (q.where(F.col("post_type_id") == 1)
-         .select("site", "id", title_words("title").alias("words")))
+    q = q.select("site", "id", title_words("title").alias("words"))
     q = q.checkpoint(eager=True).where(F.size("words") > 0)
     # Identical word sets are hashed once: a title repeated thousands of times
     # is one entry per band bucket, not thousands.

@@ -19,9 +19,8 @@ def question_tags(posts: DataFrame, dump=None, cols: list[str] | None = None) ->
     """One row per (distinct question of the dump, tag)."""
     d = tables.dump_value(dump, posts)
     extra = cols or []
-    q = tables.distinct_rows(tables.in_dump(posts, d), ["site", "id"],
-                             ["post_type_id", "tags"] + extra)
-    q = q.where(F.col("post_type_id") == 1)
+    questions = tables.in_dump(posts, d).where(F.col("post_type_id") == 1)
+    q = tables.distinct_rows(questions, ["site", "id"], ["tags"] + extra)
     return q.select("site", "id", *extra, F.explode(tag_array("tags")).alias("tag"))
 
 
@@ -38,8 +37,9 @@ def tag_pairs(posts: DataFrame, dump=None) -> DataFrame:
     number of tags on one question), never by joining questions together.
     """
     d = tables.dump_value(dump, posts)
-    q = tables.distinct_rows(tables.in_dump(posts, d), ["site", "id"], ["post_type_id", "tags"])
-    q = q.where(F.col("post_type_id") == 1).select("site", "id", F.array_sort(tag_array("tags")).alias("t"))
+    questions = tables.in_dump(posts, d).where(F.col("post_type_id") == 1)
+    q = (tables.distinct_rows(questions, ["site", "id"], ["tags"])
+         .select("site", "id", F.array_sort(tag_array("tags")).alias("t")))
     pairs = F.flatten(F.transform(
         F.col("t"),
         lambda a, i: F.transform(F.slice(F.col("t"), i + 2, F.size(F.col("t"))),
