@@ -2,7 +2,9 @@
 
 Every function takes the raw ``posts`` table, restricts it to one dump
 (newest by default) and collapses exact repeats, so callers can compose
-them freely; Catalyst prunes the columns a caller does not use.
+them freely; Catalyst prunes the columns a caller does not use. Repeats are
+exact copies, so row filters run before the de-duplication, where they reach
+the Parquet scan.
 """
 
 from __future__ import annotations
@@ -53,8 +55,10 @@ def drop_ownerless(posts: DataFrame, dump=None) -> DataFrame:
 
 def commented_posts(posts: DataFrame, dump=None) -> DataFrame:
     """Distinct posts of a dump with comment_count > 0; the owner may be null."""
-    df = tables.dump_posts(posts, dump, ["owner_user_id", "creation_date", "comment_count"])
-    return has_comments(df).select("site", "id", "owner_user_id", "creation_date", "comment_count")
+    d = tables.dump_value(dump, posts)
+    df = tables.distinct_rows(has_comments(tables.in_dump(posts, d)), ["site", "id"],
+                              ["owner_user_id", "creation_date", "comment_count"])
+    return df.select("site", "id", "owner_user_id", "creation_date", "comment_count")
 
 
 def recent_posts(posts: DataFrame, dump=None, as_of=None, days: int = 120,
@@ -62,9 +66,9 @@ def recent_posts(posts: DataFrame, dump=None, as_of=None, days: int = 120,
     """Distinct posts of a dump created strictly after the window cutoff."""
     d = tables.dump_value(dump, posts)
     start = window_cutoff(tables.as_of_value(as_of, d), days, cutoff)
-    df = tables.distinct_rows(tables.in_dump(posts, d), ["site", "id"],
+    df = tables.distinct_rows(after(tables.in_dump(posts, d), start), ["site", "id"],
                               ["owner_user_id", "creation_date"])
-    return after(df, start).select("site", "id", "owner_user_id", "creation_date")
+    return df.select("site", "id", "owner_user_id", "creation_date")
 
 
 POST_FILTERS = ("all", "commented", "recent")
