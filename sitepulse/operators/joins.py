@@ -20,10 +20,10 @@ JOINED_COLUMNS = ["site", "id", "creation_date", "comment_count", "owner_user_id
 
 
 def _posts_with_users(posts: DataFrame, users: DataFrame, d, start=None) -> DataFrame:
-    p = tables.distinct_rows(tables.in_dump(posts, d).where(F.col("owner_user_id").isNotNull()),
-                             ["site", "id"], ["owner_user_id", "creation_date", "comment_count"])
+    rows = tables.in_dump(posts, d).where(F.col("owner_user_id").isNotNull())
     if start is not None:
-        p = after(p, start)
+        rows = after(rows, start)
+    p = tables.distinct_rows(rows, ["site", "id"], ["owner_user_id", "creation_date", "comment_count"])
     u = tables.distinct_rows(tables.in_dump(users, d), ["site", "id"], ["display_name"])
     u = u.select("site", F.col("id").alias("owner_user_id"), "display_name")
     return p.join(u, ["site", "owner_user_id"], "inner").select(*JOINED_COLUMNS)
