@@ -25,16 +25,25 @@ def merge_post_snapshots(spark: SparkSession, posts: DataFrame, target: str,
     """Merge each dump of ``posts`` into ``target``; flag posts missing from the newest."""
     for d in dumps or dump_dates(posts):
         snapshot = tables.distinct_rows(tables.in_dump(posts, F.lit(d)), ["site", "id"])
-        merge_into(spark, target, snapshot, ["site", "id"], missing_flag="is_deleted")
-    return read_current(spark, target)
+        merge_into(spark, target, snapshot, ["site", "id"], missing_flag="is_deleted",
+                   partition_by=["site"])
+    return _in_order(read_current(spark, target), posts.columns + ["is_deleted"])
+
+
+def _in_order(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Stored columns in the table's own order (partition columns come back last)."""
+    return df.select(*[F.col(c).cast("string").alias(c) if c == "site" else F.col(c) for c in columns])
 
 
 def upsert_user_activity(spark: SparkSession, users: DataFrame, posts: DataFrame, target: str,
                          as_of=None, days: int = 120, dumps: list | None = None) -> DataFrame:
     """Merge each dump's user activity into ``target``, one current row per user."""
+    result = None
     for d in dumps or dump_dates(posts):
-        merge_into(spark, target, user_activity(users, posts, d, as_of, days), ["site", "id"])
-    return read_current(spark, target)
+        result = user_activity(users, posts, d, as_of, days)
+        merge_into(spark, target, result, ["site", "id"], partition_by=["site"])
+    current = read_current(spark, target)
+    return current if result is None else _in_order(current, result.columns)
 
 
 def user_activity_by_dump(users: DataFrame, posts: DataFrame, days: int = 120) -> DataFrame:

@@ -45,12 +45,13 @@ def read_current(spark: SparkSession, target: str) -> DataFrame | None:
 
 
 def merge_into(spark: SparkSession, target: str, updates: DataFrame, keys: list[str],
-               missing_flag: str | None = None) -> str:
+               missing_flag: str | None = None, partition_by: list[str] | None = None) -> str:
     """Upsert ``updates`` into ``target`` keyed on ``keys``; return the new version path.
 
     With ``missing_flag``, that boolean column is false on every update row
     and set true on target rows the update does not hold (e.g. posts absent
-    from the newest dump).
+    from the newest dump). With ``partition_by`` each version is written in
+    one folder per value, so readers of one site prune the rest.
     """
     if missing_flag:
         updates = updates.withColumn(missing_flag, F.lit(False))
@@ -64,5 +65,8 @@ def merge_into(spark: SparkSession, target: str, updates: DataFrame, keys: list[
         merged = kept.unionByName(updates.select(*current.columns))
     versions = _versions(spark, target)
     out = f"{target.rstrip('/')}/v{(versions[-1] + 1 if versions else 1):05d}"
-    merged.write.mode("overwrite").parquet(out)
+    writer = merged.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(out)
     return out
