@@ -3,22 +3,43 @@
 Graphs are edge tables keyed by ``site``; every iteration is a join of the
 edges with the current node values followed by a hash aggregation (which
 combines map-side, so a hub node's many edges never meet in one task before
-being reduced). Every few iterations the state is checkpointed to the
-session's reliable checkpoint folder, which cuts the lineage and lets a lost
-executor recover from the last checkpoint instead of iteration zero.
+being reduced). Every round is written to a table below the checkpoint root
+and read back, which computes it once, cuts the plan, and lets a lost
+executor recover from the last round instead of iteration zero.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sitepulse.session import cut_lineage, run_folder
 
-CHECKPOINT_EVERY = 5
+class Rounds:
+    """Each round of an iterative job written as a Parquet table and read back.
 
+    Reading the round back cuts the plan (a round refers to the previous one
+    several times, so an uncut plan grows exponentially) and computes the
+    round exactly once. Rounds live in one folder below the checkpoint root;
+    only the latest two are kept.
+    """
+
+    def __init__(self, spark, name: str):
+        self.spark = spark
+        self.folder = run_folder(spark, name)
+        self.written: list[str] = []
+
+    def save(self, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/round-{len(self.written):05d}"
+        df.write.mode("overwrite").parquet(path)
+        self.written.append(path)
+        if len(self.written) > 2:
+            self._remove(self.written[-3])
+        return self.spark.read.parquet(path)
 
-def _cut(df: DataFrame, i: int) -> DataFrame:
-    return df.checkpoint(eager=True) if i % CHECKPOINT_EVERY == 0 else df
+    def _remove(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
@@ -27,64 +48,73 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     ``edges`` holds undirected edges ``(site, src, dst)``. Each round takes
     the least label over each node's neighbours, then lets every node jump to
     its label's label, which halves long chains; rounds stop when no label
-    changes. Returns ``(site, node, component)``.
+    changes. The previous label travels with each row, so the change check
+    is a count over the round's own written result. Returns
+    ``(site, node, component)``.
     """
     both = edges.select("site", "src", "dst").unionByName(
         edges.select("site", F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = both.select("site", F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    for i in range(1, max_iterations + 1):
+    both = cut_lineage(both)
+    rounds = Rounds(edges.sparkSession, "components")
+    labels = rounds.save(both.select("site", F.col("src").alias("node")).distinct()
+                         .withColumn("label", F.col("node")))
+    for _ in range(max_iterations):
         via_edges = (both.join(labels.select("site", F.col("node").alias("src"), "label"), ["site", "src"])
                      .groupBy("site", F.col("dst").alias("node")).agg(F.min("label").alias("nb")))
         moved = (labels.join(via_edges, ["site", "node"], "left")
-                 .select("site", "node", F.least("label", F.coalesce("nb", "label")).alias("label")))
+                 .select("site", "node", F.col("label").alias("old"),
+                         F.least("label", F.coalesce("nb", "label")).alias("label")))
         parent = moved.select("site", F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (moved.join(parent, ["site", "label"], "left")
-                  .select("site", "node", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        jumped = _cut(jumped, i).persist(StorageLevel.MEMORY_AND_DISK)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), ["site", "node"])
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels.unpersist()
-        labels = jumped
+        jumped = rounds.save(moved.join(parent, ["site", "label"], "left")
+                             .select("site", "node", "old",
+                                     F.least("label", F.coalesce("grand", "label")).alias("label")))
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "component")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iterations: int = 200) -> DataFrame:
+             max_iterations: int = 300, check_every: int = 4) -> DataFrame:
     """Weighted PageRank per site over directed edges ``(site, src, dst, weight)``.
 
     rank = (1 - d) / n + d * (sum of in-neighbour rank x weight / out-weight
     + dangling mass / n), with n the site's node count; ranks sum to 1 per
-    site. Iterates until the largest change of any rank is below ``tol``.
+    site. Each round is written once (see ``Rounds``) and rounds stop when the
+    largest change of any rank is below ``tol``.
     """
     out_w = edges.groupBy("site", "src").agg(F.sum("weight").alias("out_w"))
     norm = (edges.join(out_w, ["site", "src"])
             .select("site", "src", "dst", (F.col("weight") / F.col("out_w")).alias("share")))
-    norm = norm.checkpoint(eager=True)
+    norm = cut_lineage(norm)
     nodes = (edges.select("site", F.col("src").alias("node"))
              .unionByName(edges.select("site", F.col("dst").alias("node"))).distinct())
     has_out = out_w.select("site", F.col("src").alias("node"), F.lit(True).alias("has_out"))
     n = nodes.groupBy("site").agg(F.count(F.lit(1)).alias("n"))
     nodes = (nodes.join(n, "site").join(has_out, ["site", "node"], "left")
              .select("site", "node", "n", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    ranks = nodes.withColumn("rank", 1.0 / F.col("n")).checkpoint(eager=True)
+    rounds = Rounds(edges.sparkSession, "pagerank")
+    ranks = rounds.save(nodes.withColumn("rank", 1.0 / F.col("n")))
     for i in range(1, max_iterations + 1):
         dangling = (ranks.where(~F.col("has_out")).groupBy("site")
                     .agg(F.sum("rank").alias("dangling")))
         flow = (norm.join(ranks.select("site", F.col("node").alias("src"), "rank"), ["site", "src"])
                 .groupBy("site", F.col("dst").alias("node"))
                 .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
-        new = (ranks.select("site", "node", "n", "has_out", F.col("rank").alias("old"))
-               .join(flow, ["site", "node"], "left").join(dangling, "site", "left")
-               .select("site", "node", "n", "has_out", "old",
-                       ((1 - damping) / F.col("n") + damping * (
-                           F.coalesce("inflow", F.lit(0.0))
-                           + F.coalesce("dangling", F.lit(0.0)) / F.col("n"))).alias("rank")))
-        new = new.checkpoint(eager=True)
-        delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
+        new = rounds.save(
+            ranks.select("site", "node", "n", "has_out", F.col("rank").alias("old"))
+            .join(flow, ["site", "node"], "left").join(dangling, "site", "left")
+            .select("site", "node", "n", "has_out", "old",
+                    ((1 - damping) / F.col("n") + damping * (
+                        F.coalesce("inflow", F.lit(0.0))
+                        + F.coalesce("dangling", F.lit(0.0)) / F.col("n"))).alias("rank")))
         ranks = new.drop("old")
-        if delta < tol:
-            break
-    return ranks.select("site", "node", "rank")
+        # The change is checked every few rounds: each check is a job of its
+        # own, and a few extra rounds only bring the ranks closer.
+        if i % check_every == 0 or i == max_iterations:
+            delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
+            if delta < tol:
+                break
+    result = ranks.select("site", "node", "rank")
+    return result

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sitepulse.functions.text import mentions, title_key
 from sitepulse.functions.time import month_start
 from sitepulse.sources import tables
+from sitepulse.session import cut_lineage
 
 
 def _of_type(posts: DataFrame, d, post_type: int, cols: list[str]) -> DataFrame:
@@ -283,7 +284,7 @@ def exact_duplicate_titles(posts: DataFrame, dump=None) -> DataFrame:
     # checkpointed before both the grouping and the join read them. Null
     # keys (empty titles) never match in the equi-join.
     q = _questions(posts, d, ["title"]).select("site", "id", title_key("title").alias("key"))
-    q = q.checkpoint(eager=True)
+    q = cut_lineage(q)
     groups = q.groupBy("site", "key").agg(F.min("id").alias("group_id"),
                                           F.count(F.lit(1)).alias("group_size"))
     groups = groups.where(F.col("key").isNotNull() & (F.col("group_size") >= 2))

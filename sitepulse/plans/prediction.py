@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.text import strip_tags
 from sitepulse.sources import tables
+from sitepulse.session import cut_lineage
 
 # Held-out rule: examples whose id is a multiple of five are scored, never trained on.
 HOLDOUT_MODULUS = 5
@@ -38,7 +39,7 @@ def _owner_features(users: DataFrame, d) -> DataFrame:
 
 def _fit_and_score(spark: SparkSession, examples: DataFrame, features: list[str], label: str,
                    out_col: str, model_dir: str, key: list[str]) -> DataFrame:
-    examples = examples.na.fill(0.0, subset=features).checkpoint(eager=True)
+    examples = cut_lineage(examples.na.fill(0.0, subset=features))
     test = F.col("id") % HOLDOUT_MODULUS == 0
     assembler = VectorAssembler(inputCols=features, outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)

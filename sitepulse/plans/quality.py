@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.sources import tables
+from sitepulse.session import cut_lineage
 
 CHECKS = ("posts_without_owner", "posts_unknown_owner", "answers_unknown_question",
           "comments_unknown_post", "comments_before_post", "votes_unknown_post",
@@ -38,7 +39,7 @@ def integrity_report(users: DataFrame, posts: DataFrame, comments: DataFrame,
     p = (tables.in_dump(posts, d).groupBy("site", "id").agg(
         F.count(F.lit(1)).alias("copies"),
         *[F.first(c).alias(c) for c in ("post_type_id", "parent_id", "owner_user_id", "creation_date")]))
-    p = p.checkpoint(eager=True)
+    p = cut_lineage(p)
     u_keys = (tables.in_dump(users, d).groupBy("site", "id")
               .agg(F.count(F.lit(1)).alias("copies")))
     all_post_keys = posts.select("site", "id").distinct()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.text import title_words
 from sitepulse.sources import tables
+from sitepulse.session import cut_lineage
 
 
 def near_duplicate_titles(posts: DataFrame, dump=None, threshold: float = 0.8,
@@ -28,7 +29,7 @@ def near_duplicate_titles(posts: DataFrame, dump=None, threshold: float = 0.8,
     # The Python word-set function runs once per question: its output is
     # checkpointed before anything filters or reads it twice.
     q = q.select("site", "id", title_words("title").alias("words"))
-    q = q.checkpoint(eager=True).where(F.size("words") > 0)
+    q = cut_lineage(q).where(F.size("words") > 0)
     # Identical word sets are hashed once: a title repeated thousands of times
     # is one entry per band bucket, not thousands.
     sets = q.groupBy("site", "words").agg(F.min("id").alias("rep"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.text import tag_array
 from sitepulse.sources import tables
+from sitepulse.session import cut_lineage
 
 
 def question_tags(posts: DataFrame, dump=None, cols: list[str] | None = None) -> DataFrame:
@@ -80,7 +81,7 @@ def approx_top_tags(posts: DataFrame, dump=None, support: float = 0.01) -> DataF
         F.count(F.lit(1)).alias("questions_est"))
     # One row per tag: checkpointed so the total and the filter share one
     # pass over the questions instead of each recomputing the counts.
-    counts = counts.checkpoint(eager=True)
+    counts = cut_lineage(counts)
     total = counts.select(F.sum("questions_est")).scalar()
     return counts.where(F.col("questions_est") > F.lit(support) * total)
 

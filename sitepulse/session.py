@@ -68,3 +68,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/sitepulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Write ``df`` to the reliable checkpoint folder and continue from there.
+
+    The input is persisted first: an eager checkpoint otherwise computes its
+    input twice, once to count it and once to write the files. The returned
+    frame reads the checkpoint, so a lost executor recovers from it rather
+    than from the start of the lineage.
+    """
+    from pyspark import StorageLevel
+
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = held.checkpoint(eager=True)
+    # Release the cache before returning, so iterative callers never hold
+    # more than one round in executor memory.
+    held.unpersist(blocking=True)
+    return out
