@@ -76,13 +76,13 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iterations: int = 300, check_every: int = 4) -> DataFrame:
+             max_iterations: int = 150, check_every: int = 2) -> DataFrame:
     """Weighted PageRank per site over directed edges ``(site, src, dst, weight)``.
 
     rank = (1 - d) / n + d * (sum of in-neighbour rank x weight / out-weight
     + dangling mass / n), with n the site's node count; ranks sum to 1 per
-    site. Each round is written once (see ``Rounds``) and rounds stop when the
-    largest change of any rank is below ``tol``.
+    site. Two rounds are computed per written table (see ``Rounds``), and
+    rounds stop when the largest change of any rank is below ``tol``.
     """
     out_w = edges.groupBy("site", "src").agg(F.sum("weight").alias("out_w"))
     norm = (edges.join(out_w, ["site", "src"])
@@ -96,22 +96,24 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              .select("site", "node", "n", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     rounds = Rounds(edges.sparkSession, "pagerank")
     ranks = rounds.save(nodes.withColumn("rank", 1.0 / F.col("n")))
-    for i in range(1, max_iterations + 1):
+    def step(ranks: DataFrame) -> DataFrame:
         dangling = (ranks.where(~F.col("has_out")).groupBy("site")
                     .agg(F.sum("rank").alias("dangling")))
         flow = (norm.join(ranks.select("site", F.col("node").alias("src"), "rank"), ["site", "src"])
                 .groupBy("site", F.col("dst").alias("node"))
                 .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
-        new = rounds.save(
-            ranks.select("site", "node", "n", "has_out", F.col("rank").alias("old"))
-            .join(flow, ["site", "node"], "left").join(dangling, "site", "left")
-            .select("site", "node", "n", "has_out", "old",
-                    ((1 - damping) / F.col("n") + damping * (
-                        F.coalesce("inflow", F.lit(0.0))
-                        + F.coalesce("dangling", F.lit(0.0)) / F.col("n"))).alias("rank")))
+        return (ranks.select("site", "node", "n", "has_out", F.col("rank").alias("old"))
+                .join(flow, ["site", "node"], "left").join(dangling, "site", "left")
+                .select("site", "node", "n", "has_out", "old",
+                        ((1 - damping) / F.col("n") + damping * (
+                            F.coalesce("inflow", F.lit(0.0))
+                            + F.coalesce("dangling", F.lit(0.0)) / F.col("n"))).alias("rank")))
+
+    # Two rounds per written table: the second round refers to the first a
+    # few times, which Spark serves from one reused exchange.
+    for i in range(1, max_iterations + 1):
+        new = rounds.save(step(step(ranks).drop("old")))
         ranks = new.drop("old")
-        # The change is checked every few rounds: each check is a job of its
-        # own, and a few extra rounds only bring the ranks closer.
         if i % check_every == 0 or i == max_iterations:
             delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
             if delta < tol:
