@@ -42,13 +42,13 @@ class Rounds:
         p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the least node id of its component.
 
     ``edges`` holds undirected edges ``(site, src, dst)``. Each round takes
     the least label over each node's neighbours, then lets every node jump to
-    its label's label, which halves long chains; rounds stop when no label
-    changes. The previous label travels with each row, so the change check
+    its label's label, which halves long chains. Labels only ever fall, so the
+    rounds end, however many a graph needs: when no label changes. The previous label travels with each row, so the change check
     is a count over the round's own written result. Returns
     ``(site, node, component)``.
     """
@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     rounds = Rounds(edges.sparkSession, "components")
     labels = rounds.save(both.select("site", F.col("src").alias("node")).distinct()
                          .withColumn("label", F.col("node")))
-    for _ in range(max_iterations):
+    while True:
         via_edges = (both.join(labels.select("site", F.col("node").alias("src"), "label"), ["site", "src"])
                      .groupBy("site", F.col("dst").alias("node")).agg(F.min("label").alias("nb")))
         moved = (labels.join(via_edges, ["site", "node"], "left")
@@ -71,8 +71,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.drop("old")
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
