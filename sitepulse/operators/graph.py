@@ -64,7 +64,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         moved = (labels.join(via_edges, ["site", "node"], "left")
                  .select("site", "node", F.col("label").alias("old"),
                          F.least("label", F.coalesce("nb", "label")).alias("label")))
-        parent = moved.select("site", F.col("node").alias("label"), F.col("label").alias("grand"))
+        # Most labels are the least of their component and lead no further; without
+        # them this side stays small, and a giant component needn't meet in one task.
+        parent = (moved.where(F.col("label") != F.col("node"))
+                  .select("site", F.col("node").alias("label"), F.col("label").alias("grand")))
         jumped = rounds.save(moved.join(parent, ["site", "label"], "left")
                              .select("site", "node", "old",
                                      F.least("label", F.coalesce("grand", "label")).alias("label")))
