@@ -77,14 +77,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return labels.withColumnRenamed("label", "component")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iterations: int = 150, check_every: int = 2) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+             check_every: int = 2) -> DataFrame:
     """Weighted PageRank per site over directed edges ``(site, src, dst, weight)``.
 
     rank = (1 - d) / n + d * (sum of in-neighbour rank x weight / out-weight
     + dangling mass / n), with n the site's node count; ranks sum to 1 per
-    site. Two rounds are computed per written table (see ``Rounds``), and
-    rounds stop when the largest change of any rank is below ``tol``.
+    site. Two rounds are computed per written table (see ``Rounds``). Every
+    round shrinks the changes by the damping factor, so the rounds end: when
+    the largest change of a rank, relative to the mean rank 1 / n of its
+    site, is below ``tol``. Large sites are thus as exact as small ones.
     """
     out_w = edges.groupBy("site", "src").agg(F.sum("weight").alias("out_w"))
     norm = (edges.join(out_w, ["site", "src"])
@@ -113,12 +115,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
 
     # Two rounds per written table: the second round refers to the first a
     # few times, which Spark serves from one reused exchange.
-    for i in range(1, max_iterations + 1):
+    i = 0
+    while True:
+        i += 1
         new = rounds.save(step(step(ranks).drop("old")))
         ranks = new.drop("old")
-        if i % check_every == 0 or i == max_iterations:
-            delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
+        if i % check_every == 0:
+            delta = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) * F.col("n"))).first()[0] or 0.0
             if delta < tol:
-                break
-    result = ranks.select("site", "node", "rank")
-    return result
+                return ranks.select("site", "node", "rank")
