@@ -1,8 +1,7 @@
 """Successive dumps merged into current tables instead of appended.
 
-Each dump is applied in ``dump_date`` order as a keyed merge on
-``(site, id)`` (see ``sinks.merge``); the list of dump dates is the only
-thing read on the driver. Rerunning a dump rewrites the same rows.
+Dumps are merged on ``(site, id)`` (see ``sinks.merge``). The newest
+``dump_date`` of a key wins, so rerunning any dump changes nothing.
 """
 
 from __future__ import annotations
@@ -20,13 +19,19 @@ def dump_dates(df: DataFrame) -> list:
     return [r[0] for r in df.select("dump_date").distinct().orderBy("dump_date").collect()]
 
 
+def _newest(df: DataFrame, dumps: list | None) -> DataFrame:
+    """One row per site and id: that of the newest of the given dumps (all by default)."""
+    if dumps:
+        df = df.where(F.col("dump_date").isin(dumps))
+    last = Window.partitionBy("site", "id").orderBy(F.desc("dump_date"))
+    return df.withColumn("place", F.row_number().over(last)).where("place = 1").drop("place")
+
+
 def merge_post_snapshots(spark: SparkSession, posts: DataFrame, target: str,
                          dumps: list | None = None) -> DataFrame:
-    """Merge each dump of ``posts`` into ``target``; flag posts missing from the newest."""
-    for d in dumps or dump_dates(posts):
-        snapshot = tables.distinct_rows(tables.in_dump(posts, F.lit(d)), ["site", "id"])
-        merge_into(spark, target, snapshot, ["site", "id"], missing_flag="is_deleted",
-                   partition_by=["site"])
+    """Merge the dumps of ``posts`` into ``target`` in one write; flag posts missing from the newest."""
+    merge_into(spark, target, _newest(posts, dumps), ["site", "id"], missing_flag="is_deleted",
+               partition_by=["site"], newest_by="dump_date")
     return _in_order(read_current(spark, target), posts.columns + ["is_deleted"])
 
 
@@ -37,13 +42,18 @@ def _in_order(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def upsert_user_activity(spark: SparkSession, users: DataFrame, posts: DataFrame, target: str,
                          as_of=None, days: int = 120, dumps: list | None = None) -> DataFrame:
-    """Merge each dump's user activity into ``target``, one current row per user."""
-    result = None
-    for d in dumps or dump_dates(posts):
-        result = user_activity(users, posts, d, as_of, days)
-        merge_into(spark, target, result, ["site", "id"], partition_by=["site"])
-    current = read_current(spark, target)
-    return current if result is None else _in_order(current, result.columns)
+    """Merge the dumps' user activity into ``target``, one current row per user.
+
+    Without ``as_of`` all dumps are computed in one pass and merged in one
+    write; with it, each dump by itself.
+    """
+    if as_of is None:
+        reports = [_newest(user_activity_by_dump(users, posts, days), dumps)]
+    else:
+        reports = [user_activity(users, posts, d, as_of, days) for d in dumps or dump_dates(users)]
+    for report in reports:
+        merge_into(spark, target, report, ["site", "id"], partition_by=["site"], newest_by="dump_date")
+    return _in_order(read_current(spark, target), reports[-1].columns)
 
 
 def user_activity_by_dump(users: DataFrame, posts: DataFrame, days: int = 120) -> DataFrame:
@@ -70,7 +80,12 @@ def user_activity_by_dump(users: DataFrame, posts: DataFrame, days: int = 120) -
                       F.coalesce("recent", F.lit(0)).cast("bigint").alias(recent_column(days)))
 
 
-CHANGE_COLUMNS = ["score", "comment_count", "last_activity_date", "closed_date", "answer_count"]
+def _state(posts: DataFrame) -> DataFrame:
+    """A digest of all columns but the dump date, so that whole posts needn't be shuffled."""
+    compared = [c for c in posts.columns if c not in ("site", "id", "dump_date")]
+    return posts.select("site", "id", "dump_date", F.xxhash64(*[
+        x for c in compared for x in (F.col(c), F.col(c).isNull())]).alias("state")).dropDuplicates(
+        ["dump_date", "site", "id"])
 
 
 def dump_changes(posts: DataFrame) -> DataFrame:
@@ -80,15 +95,15 @@ def dump_changes(posts: DataFrame) -> DataFrame:
     full outer join on (site, id, dump). The dump order comes from the
     distinct dump dates, a handful of rows.
     """
-    snap = tables.distinct_rows(posts, ["dump_date", "site", "id"], CHANGE_COLUMNS)
+    snap = _state(posts)
     dumps = posts.select("dump_date").distinct()
     order = Window.orderBy("dump_date")
     steps = dumps.select(F.col("dump_date"), F.lag("dump_date").over(order).alias("prev_dump"))
     cur = snap.join(F.broadcast(steps), "dump_date").select(
-        "site", "id", "dump_date", "prev_dump", F.struct(*CHANGE_COLUMNS).alias("now"))
+        "site", "id", "dump_date", "prev_dump", F.col("state").alias("now"))
     nxt = steps.select(F.col("prev_dump").alias("from_dump"), F.col("dump_date").alias("to_dump"))
     before = (snap.join(F.broadcast(nxt), snap["dump_date"] == nxt["from_dump"])
-              .select("site", "id", F.col("to_dump").alias("dump_date"), F.struct(*CHANGE_COLUMNS).alias("was")))
+              .select("site", "id", F.col("to_dump").alias("dump_date"), F.col("state").alias("was")))
     both = cur.join(before, ["site", "id", "dump_date"], "full_outer")
     kind = (F.when(F.col("was").isNull(), "new").when(F.col("now").isNull(), "deleted")
             .when(F.col("now") == F.col("was"), "unchanged").otherwise("changed"))
@@ -110,19 +125,19 @@ FROM u LEFT JOIN m ON u.dump_date = m.dump_date AND u.site = m.site AND u.id = m
 """
 
 DUMP_CHANGES_SQL = """
-WITH s AS (SELECT DISTINCT dump_date, site, id, score, comment_count, last_activity_date, closed_date,
-                  answer_count FROM posts),
+WITH r AS (SELECT DISTINCT * FROM posts),
+s AS (SELECT dump_date, site, id, to_json({'a': post_type_id, 'b': parent_id, 'c': accepted_answer_id,
+    'd': owner_user_id, 'e': owner_display_name, 'f': last_editor_user_id, 'g': creation_date,
+    'h': last_activity_date, 'i': closed_date, 'j': score, 'k': view_count, 'l': answer_count,
+    'm': comment_count, 'n': favorite_count, 'o': title, 'p': tags, 'q': body, 'r': content_license})::VARCHAR
+    AS state FROM r),
 d AS (SELECT dump_date, lag(dump_date) OVER (ORDER BY dump_date) AS prev_dump
       FROM (SELECT DISTINCT dump_date FROM posts)),
 cur AS (SELECT s.*, d.prev_dump FROM s JOIN d USING (dump_date)),
 was AS (SELECT s.*, d.dump_date AS next_dump FROM s JOIN d ON d.prev_dump = s.dump_date),
 j AS (SELECT coalesce(c.site, w.site) AS site, coalesce(c.dump_date, w.next_dump) AS dump_date,
              CASE WHEN w.id IS NULL THEN 'new' WHEN c.id IS NULL THEN 'deleted'
-                  WHEN c.score IS NOT DISTINCT FROM w.score
-                   AND c.comment_count IS NOT DISTINCT FROM w.comment_count
-                   AND c.last_activity_date IS NOT DISTINCT FROM w.last_activity_date
-                   AND c.closed_date IS NOT DISTINCT FROM w.closed_date
-                   AND c.answer_count IS NOT DISTINCT FROM w.answer_count THEN 'unchanged'
+                  WHEN c.state = w.state THEN 'unchanged'
                   ELSE 'changed' END AS kind
       FROM cur c FULL OUTER JOIN was w ON c.site = w.site AND c.id = w.id AND c.dump_date = w.next_dump)
 SELECT site, dump_date, count(*) FILTER (WHERE kind = 'new'), count(*) FILTER (WHERE kind = 'changed'),

@@ -45,24 +45,30 @@ def read_current(spark: SparkSession, target: str) -> DataFrame | None:
 
 
 def merge_into(spark: SparkSession, target: str, updates: DataFrame, keys: list[str],
-               missing_flag: str | None = None, partition_by: list[str] | None = None) -> str:
+               missing_flag: str | None = None, partition_by: list[str] | None = None,
+               newest_by: str | None = None) -> str:
     """Upsert ``updates`` into ``target`` keyed on ``keys``; return the new version path.
 
-    With ``missing_flag``, that boolean column is false on every update row
-    and set true on target rows the update does not hold (e.g. posts absent
-    from the newest dump). With ``partition_by`` each version is written in
+    With ``newest_by``, the row with the greatest value of that column wins, so
+    merging an old update again changes nothing; a tie goes to the update. With
+    ``missing_flag`` as well, that boolean column is true on rows older than
+    the newest value in the table (e.g. posts absent from the newest dump). With ``partition_by`` each version is written in
     one folder per value, so readers of one site prune the rest.
     """
-    if missing_flag:
-        updates = updates.withColumn(missing_flag, F.lit(False))
     current = read_current(spark, target)
-    if current is None:
-        merged = updates
-    else:
-        kept = current.join(updates.select(*keys), keys, "left_anti")
+    if current is not None:
         if missing_flag:
-            kept = kept.withColumn(missing_flag, F.lit(True))
-        merged = kept.unionByName(updates.select(*current.columns))
+            current = current.drop(missing_flag)
+        if newest_by:
+            held = current.select(*keys, F.col(newest_by).alias("held_since"))
+            updates = updates.join(held, keys, "left").where(
+                F.col("held_since").isNull() | (F.col(newest_by) >= F.col("held_since"))).drop("held_since")
+        merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*current.columns))
+    else:
+        merged = updates
+    if missing_flag:
+        newest = merged.select(F.max(newest_by)).scalar()
+        merged = merged.withColumn(missing_flag, F.col(newest_by) < newest)
     versions = _versions(spark, target)
     out = f"{target.rstrip('/')}/v{(versions[-1] + 1 if versions else 1):05d}"
     writer = merged.write.mode("overwrite")

@@ -22,9 +22,8 @@ def test_merge_is_idempotent(spark, sf001, scratch):
     target = os.path.join(scratch, "posts")
     posts = load(spark, sf001, "posts")
     first = rows_of(snapshots.merge_post_snapshots(spark, posts, target))
-    newest = snapshots.dump_dates(posts)[-1]
-    again = rows_of(snapshots.merge_post_snapshots(spark, posts, target, [newest]))
-    assert first == again
+    for dump in snapshots.dump_dates(posts):
+        assert rows_of(snapshots.merge_post_snapshots(spark, posts, target, [dump])) == first
 
 
 def test_upsert_user_activity(spark, sf001, scratch):
@@ -35,7 +34,21 @@ def test_upsert_user_activity(spark, sf001, scratch):
         part = activity.user_activity(users, posts, d)
         expected = part if expected is None else expected.join(
             part.select("site", "id"), ["site", "id"], "left_anti").unionByName(part)
-    assert rows_of(got) == rows_of(expected)
+    first = rows_of(got)
+    assert first == rows_of(expected)
+    oldest = snapshots.dump_dates(users)[:1]
+    assert rows_of(snapshots.upsert_user_activity(
+        spark, users, posts, os.path.join(scratch, "ua"), dumps=oldest)) == first
+
+
+def test_loading_twice_reports_the_same_rows(spark, sf0001):
+    url = jobs.local_database_url()
+    first = rows_of(jobs.load_comments_votes(spark, sf0001, url=url))
+    assert first == rows_of(jobs.load_comments_votes(spark, sf0001, url=url))
+
+
+def test_dump_changes_see_every_column(spark, odd):
+    assert_same(snapshots.dump_changes(load(spark, odd, "posts")), duck(odd), snapshots.DUMP_CHANGES_SQL)
 
 
 def test_merge_into_replaces_and_inserts(spark, scratch):
