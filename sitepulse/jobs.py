@@ -19,7 +19,7 @@ from sitepulse.operators import posts as post_ops
 from sitepulse.plans import (activity, analytics, community, landing, prediction, quality,
                              similarity, snapshots, staging, tags)
 from sitepulse.session import run_folder
-from sitepulse.sinks import catalog, jdbc
+from sitepulse.sinks import catalog, jdbc, messages
 from sitepulse.sources import archives, dump_xml
 from sitepulse.sources.tables import load
 from sitepulse.streaming import jobs as streams
@@ -104,11 +104,14 @@ def user_activity_to_catalog(spark: SparkSession, root: str, database: str = "si
     return spark.table(name)
 
 
-def user_activity_messages(spark: SparkSession, root: str, dump=None, as_of=None,
-                           days: int = 120) -> DataFrame:
-    """The flagship as key/value records for the topic Analytics."""
+def user_activity_messages(spark: SparkSession, root: str, dump=None, as_of=None, days: int = 120,
+                           servers: str | None = None, topic: str = messages.DEFAULT_TOPIC) -> DataFrame:
+    """The flagship as key/value records, published to ``topic`` if ``servers`` are given."""
     users, posts = _up(spark, root)
-    return activity.user_activity_messages(activity.user_activity(users, posts, dump, as_of, days))
+    records = activity.user_activity_messages(activity.user_activity(users, posts, dump, as_of, days))
+    if servers:
+        messages.publish(records, servers, topic)
+    return records
 
 
 # --------------------------------------------------------------- operators
@@ -135,12 +138,13 @@ def recent_posts(spark: SparkSession, root: str, dump=None, as_of=None, days: in
 
 
 def posts_of_user(spark: SparkSession, root: str, site: str | None = None,
-                  user_id: int = -1, dump=None, filter: str = "all") -> DataFrame:
+                  user_id: int = -1, dump=None, filter: str = "all", as_of=None,
+                  days: int = 120, cutoff: str = "exact") -> DataFrame:
     """Posts of one user of one site (by default user -1 of the first listed site)."""
     posts = load(spark, root, "posts")
     if site is None:
         site = load(spark, root, "sites").select(F.min("site")).scalar()
-    return post_ops.posts_of_user(posts, site, user_id, dump, filter)
+    return post_ops.posts_of_user(posts, site, user_id, dump, filter, as_of, days, cutoff)
 
 
 def strip_tags(spark: SparkSession, root: str) -> DataFrame:
@@ -495,7 +499,7 @@ def load_comments_votes(spark: SparkSession, root: str, url: str | None = None,
                         driver: str | None = None, mode: str = "append") -> DataFrame:
     """Write comments (repeats once) and votes to the database the users result goes to.
 
-    Returns rows written per table and site, counted from the tables as stored.
+    Returns the rows that this run wrote per table and site.
     """
     url = url or local_database_url()
     written = []
@@ -503,8 +507,7 @@ def load_comments_votes(spark: SparkSession, root: str, url: str | None = None,
                      ("votes", load(spark, root, "votes"))):
         table = name.upper()
         jdbc.write_jdbc(df, url, table, mode, user, password, driver)
-        stored = jdbc.read_jdbc(spark, url, table, None, user, password, driver)
-        written.append(stored.groupBy("site").count().select(
+        written.append(df.groupBy("site").count().select(
             F.lit(name).alias("table_name"), "site", F.col("count").alias("rows_written")))
     return written[0].unionByName(written[1])
 

@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitepulse.sinks import messages
 from sitepulse.functions.text import strip_tags
 from sitepulse.functions.time import window_cutoff
 from sitepulse.operators.aggregates import activity_metrics
@@ -141,7 +142,7 @@ def user_activity_messages(activity: DataFrame) -> DataFrame:
     key: ``site:id``; value: the row as a JSON object that keeps null fields.
     """
     value = F.to_json(F.struct(*[F.col(c) for c in activity.columns]),
-                      {"ignoreNullFields": "false"})
+                      messages.JSON_OPTIONS)
     key = F.concat(F.col("site"), F.lit(":"), F.col("id").cast("string"))
     return activity.select(key.alias("key"), value.alias("value"))
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 DEFAULT_TOPIC = "Analytics"
+# Values keep null fields, and times to the microsecond.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def publish(records: DataFrame, servers: str, topic: str = DEFAULT_TOPIC,
