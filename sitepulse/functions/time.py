@@ -26,3 +26,11 @@ def month_start(col) -> Column:
     """First day of the calendar month, as a date."""
     c = F.col(col) if isinstance(col, str) else col
     return F.trunc(c, "month")
+
+
+def micros_between(start, end) -> Column:
+    """Microseconds from one zoneless time to another, whatever the session's time zone."""
+    gap = F.col(end) - F.col(start)
+    part = lambda unit: F.extract(F.lit(unit), gap)
+    minutes = (part("DAY").cast("bigint") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return minutes * 60_000_000 + (part("SECOND") * 1_000_000).cast("bigint")

@@ -1,6 +1,6 @@
 """Approximate aggregates for dashboards over whole histories.
 
-Both use Spark's mergeable sketches: HyperLogLog++ for distinct counts and
+Both use Spark's mergeable sketches: HyperLogLog for distinct counts and
 the Greenwald-Khanna summary behind ``percentile_approx``. Each task builds
 a sketch for its rows and only the sketches are shuffled, so memory per
 group is fixed however large the group grows.
@@ -15,16 +15,16 @@ from sitepulse.functions.time import month_start
 from sitepulse.sources import tables
 
 
-def approx_distinct_commenters(comments: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_commenters(comments: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct commenters and exact comment rows per site and month.
 
-    With ``rsd`` 0.01 the standard error is 1%, so a 5% bound is five
-    standard errors; repeated rows do not change a HyperLogLog sketch.
+    A sketch of 2^14 buckets counts small groups exactly and has a standard
+    error of 0.8% on large ones; repeated rows do not change it.
     """
     c = comments.where(F.col("user_id").isNotNull())
     return c.groupBy("site", month_start("creation_date").alias("month")).agg(
         F.count(F.lit(1)).alias("comments"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("commenters_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).cast("double").alias("commenters_est"))
 
 
 def approx_score_quantiles(posts: DataFrame, dump=None, accuracy: int = 10_000) -> DataFrame:

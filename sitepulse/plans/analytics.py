@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.functions.text import mentions, title_key
-from sitepulse.functions.time import month_start
+from sitepulse.functions.time import micros_between, month_start
 from sitepulse.sources import tables
 from sitepulse.session import cut_lineage
 
@@ -103,8 +103,7 @@ def answer_response_time(posts: DataFrame, dump=None) -> DataFrame:
     return out.select(
         "site", F.col("id").alias("question_id"), F.col("creation_date").alias("created_at"),
         "first_answer_at",
-        F.timestamp_diff("MILLISECOND", F.col("creation_date"), F.col("first_answer_at"))
-        .alias("response_ms"))
+        (micros_between("creation_date", "first_answer_at") / 1000).cast("bigint").alias("response_ms"))
 
 
 def unanswered_questions(posts: DataFrame, dump=None) -> DataFrame:
@@ -152,7 +151,7 @@ def signup_to_first_post(users: DataFrame, posts: DataFrame, dump=None) -> DataF
              .groupBy("site", F.col("owner_user_id").alias("id"))
              .agg(F.min("creation_date").alias("first_post_at")))
     out = u.join(first, ["site", "id"], "left")
-    micros = F.timestamp_diff("MICROSECOND", F.col("creation_date"), F.col("first_post_at"))
+    micros = micros_between("creation_date", "first_post_at")
     return out.select("site", "id", "first_post_at",
                       F.floor(micros / F.lit(86_400_000_000)).cast("bigint").alias("days_to_first_post"))
 
