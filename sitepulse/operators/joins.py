@@ -24,7 +24,9 @@ def _posts_with_users(posts: DataFrame, users: DataFrame, d, start=None) -> Data
     if start is not None:
         rows = after(rows, start)
     p = tables.distinct_rows(rows, ["site", "id"], ["owner_user_id", "creation_date", "comment_count"])
-    u = tables.distinct_rows(tables.in_dump(users, d), ["site", "id"], ["display_name"])
+    # Keyed on the dump date as well, users are shuffled anew for the join,
+    # which lets Spark split the posts of an owner who has very many.
+    u = tables.distinct_rows(tables.in_dump(users, d), ["site", "id", "dump_date"], ["display_name"])
     u = u.select("site", F.col("id").alias("owner_user_id"), "display_name")
     return p.join(u, ["site", "owner_user_id"], "inner").select(*JOINED_COLUMNS)
 
