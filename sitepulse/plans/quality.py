@@ -98,7 +98,7 @@ def enforce_limits(report: DataFrame, limits: dict[str, int]) -> None:
         raise ValueError(f"unknown checks: {sorted(unknown)}")
     cond = reduce(lambda a, b: a | b, [
         (F.col("check") == F.lit(k)) & (F.col("violations") > F.lit(v)) for k, v in limits.items()])
-    bad = report.where(cond).orderBy("check", "site").limit(20).collect()
+    bad = report.where(cond).orderBy("check", "site").collect()
     if bad:
         detail = ", ".join(f"{r['check']}@{r['site']}={r['violations']}" for r in bad)
         raise IntegrityError(f"integrity limits exceeded: {detail}")
