@@ -39,7 +39,7 @@ def shingle_set(words: np.ndarray) -> np.ndarray:
     return np.unique(window_hashes(words, SHINGLE))
 
 
-def alike(common: int, a: int, b: int) -> bool:
+def alike(common, a, b):
     """Whether sets of sizes a and b with ``common`` members reach a similarity of 0.8."""
     return 100 * common >= 80 * (a + b - common)
 
@@ -83,20 +83,28 @@ def link(left: list[np.ndarray], right: list[np.ndarray] | None) -> Iterator[tup
     copies costs about one comparison for each.
     """
     entries = left if right is None else left + right
-    tree = CountTree(left)
-    group = np.arange(len(entries))
-    queries = range(len(left)) if right is None else range(len(left), len(entries))
-    for q in queries:
+    tree, sizes = CountTree(left), np.array([len(e) for e in entries])
+    known, numbered = np.unique(np.concatenate(entries), return_inverse=True)
+    ids = np.split(numbered, np.cumsum(sizes)[:-1])
+    group, marked = np.arange(len(entries)), np.zeros(len(known), np.int64)
+    for q in range(len(left)) if right is None else range(len(left), len(entries)):
         point = np.bincount((entries[q] % np.uint64(GROUPS)).astype(int), minlength=GROUPS)
-        near = tree.near(point, len(entries[q]))
+        near = tree.near(point, sizes[q])
         near = near[group[near] != group[q]]
+        marked[ids[q]] = 1
+        # Among copies the first comparisons settle most; otherwise many are made at once.
+        batch = 4
         while len(near):
-            other, near = near[0], near[1:]
-            common = len(np.intersect1d(entries[q], entries[other], assume_unique=True))
-            if alike(common, len(entries[q]), len(entries[other])):
-                yield q, int(other)
-                group[group == group[other]] = group[q]
-                near = near[group[near] != group[q]]
+            some, near = near[:batch], near[batch:]
+            starts = np.cumsum(sizes[some]) - sizes[some]
+            common = np.add.reduceat(marked[np.concatenate([ids[i] for i in some])], starts)
+            for other in some[alike(common, sizes[q], sizes[some])]:
+                if group[other] != group[q]:
+                    yield q, int(other)
+                    group[group == group[other]] = group[q]
+            near = near[group[near] != group[q]]
+            batch *= 2
+        marked[ids[q]] = 0
 
 
 def _sets(docs: DataFrame) -> DataFrame:
