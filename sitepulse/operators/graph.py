@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
 from sitepulse.session import cut_lineage, run_folder
 
+
 class Rounds:
     """Each round of an iterative job written as a Parquet table and read back.
 
@@ -47,26 +49,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` holds undirected edges ``(site, src, dst)``. Each round takes
     the least label over each node's neighbours, then lets every node jump to
-    its label's label, which halves long chains. Labels only ever fall, so the
-    rounds end, however many a graph needs: when no label changes. The previous label travels with each row, so the change check
-    is a count over the round's own written result. Returns
+    the label that this one had itself, which halves long chains. Labels only
+    ever fall, so the rounds end, however many a graph needs: when no label
+    changes. The previous label travels with each row, so the change check is
+    a count over the round's own written result. Returns
     ``(site, node, component)``.
     """
-    both = edges.select("site", "src", "dst").unionByName(
-        edges.select("site", F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = cut_lineage(both)
     rounds = Rounds(edges.sparkSession, "components")
-    labels = rounds.save(both.select("site", F.col("src").alias("node")).distinct()
-                         .withColumn("label", F.col("node")))
+    path = f"{rounds.folder}/edges"
+    (edges.select("site", "src", "dst")
+     .unionByName(edges.select("site", F.col("dst").alias("src"), F.col("src").alias("dst")))
+     .distinct().write.parquet(path))
+    both = edges.sparkSession.read.parquet(path)
+    # A node's least neighbour is its first label, so stars are settled at once.
+    labels = rounds.save(both.groupBy("site", F.col("src").alias("node")).agg(
+        F.least("node", F.min("dst")).alias("label")))
     while True:
-        via_edges = (both.join(labels.select("site", F.col("node").alias("src"), "label"), ["site", "src"])
-                     .groupBy("site", F.col("dst").alias("node")).agg(F.min("label").alias("nb")))
-        moved = (labels.join(via_edges, ["site", "node"], "left")
-                 .select("site", "node", F.col("label").alias("old"),
-                         F.least("label", F.coalesce("nb", "label")).alias("label")))
+        nearest = (both.join(labels.select("site", F.col("node").alias("src"), "label"), ["site", "src"])
+                   .groupBy("site", F.col("dst").alias("node")).agg(F.min("label").alias("near")))
+        moved = (nearest.join(labels, ["site", "node"])
+                 .select("site", "node", F.col("label").alias("old"), F.least("label", "near").alias("label")))
         # Most labels are the least of their component and lead no further; without
         # them this side stays small, and a giant component needn't meet in one task.
-        parent = (moved.where(F.col("label") != F.col("node"))
+        parent = (labels.where(F.col("label") != F.col("node"))
                   .select("site", F.col("node").alias("label"), F.col("label").alias("grand")))
         jumped = rounds.save(moved.join(parent, ["site", "label"], "left")
                              .select("site", "node", "old",
