@@ -76,8 +76,8 @@ class CountTree:
         return self.order[nodes]
 
 
-def link(left: list[np.ndarray], right: list[np.ndarray] | None) -> Iterator[tuple[int, int]]:
-    """Links that join up all alike documents, within ``left`` or between ``left`` and ``right``.
+def link(left: list[np.ndarray], right: list[np.ndarray] | None) -> np.ndarray:
+    """The group of each entry, by links within ``left`` or between ``left`` and ``right``.
 
     Pairs already joined through others are not compared again, so a group of
     copies costs about one comparison for each.
@@ -100,11 +100,11 @@ def link(left: list[np.ndarray], right: list[np.ndarray] | None) -> Iterator[tup
             common = np.add.reduceat(marked[np.concatenate([ids[i] for i in some])], starts)
             for other in some[alike(common, sizes[q], sizes[some])]:
                 if group[other] != group[q]:
-                    yield q, int(other)
                     group[group == group[other]] = group[q]
             near = near[group[near] != group[q]]
             batch *= 2
         marked[ids[q]] = 0
+    return group
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -155,18 +155,22 @@ def _clusters(candidates: DataFrame) -> DataFrame:
 
 
 def _links(members: DataFrame) -> DataFrame:
-    """Links between the nodes of each cluster, from ``cluster``, ``tiles``, ``tile``, ``node`` and ``text``.
+    """Links that join up the alike nodes of each cluster, from ``cluster``, ``tiles``, ``tile``, ``node`` and ``text``.
 
     A cluster of several tiles is compared tile by tile, each pair of tiles in
-    a task of its own.
+    a task of its own. There every node is linked to the least node of its
+    group, so groups found in one task need no further search.
     """
     def compared(frame: pd.DataFrame) -> pd.DataFrame:
         sets = [shingle_set(w) for w in hash_texts(list(frame["text"]), VISIBLE)]
         nodes, own = frame["node"].to_numpy(), (frame["tile"] == frame["low"]).to_numpy()
         low, high = np.flatnonzero(own), np.flatnonzero(~own)
-        at = np.r_[low, high]
-        found = link([sets[i] for i in low], [sets[i] for i in high] if len(high) else None) if len(low) else ()
-        return pd.DataFrame([(nodes[at[a]], nodes[at[b]]) for a, b in found], columns=["src", "dst"], dtype="int64")
+        if not len(low) or (frame["low"] != frame["high"]).any() and not len(high):
+            return pd.DataFrame({"src": nodes[:0], "dst": nodes[:0]})
+        group = link([sets[i] for i in low], [sets[i] for i in high] if len(high) else None)
+        found = pd.DataFrame({"src": nodes[np.r_[low, high]]})
+        found["dst"] = found.groupby(group)["src"].transform("min")
+        return found[found["src"] != found["dst"]]
 
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other")
     pairs = members.select("*", other).select(
