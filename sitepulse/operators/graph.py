@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from sitepulse.session import cut_lineage, run_folder
 
 
+# Rows in a file of a round's table, and files at least.
+FILE_ROWS = 250_000
+FEWEST_FILES = 8
+
+
 class Rounds:
     """Each round of an iterative job written as a Parquet table and read back.
 
@@ -61,9 +66,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
      .unionByName(edges.select("site", F.col("dst").alias("src"), F.col("src").alias("dst")))
      .distinct().write.parquet(path))
     both = edges.sparkSession.read.parquet(path)
+    # Rounds of a small graph in few files: they are read sooner, and their
+    # size tells Spark that they can be broadcast.
+    files = max(FEWEST_FILES, both.count() // FILE_ROWS)
     # A node's least neighbour is its first label, so stars are settled at once.
     labels = rounds.save(both.groupBy("site", F.col("src").alias("node")).agg(
-        F.least("node", F.min("dst")).alias("label")))
+        F.least("node", F.min("dst")).alias("label")).coalesce(files))
     while True:
         nearest = (both.join(labels.select("site", F.col("node").alias("src"), "label"), ["site", "src"])
                    .groupBy("site", F.col("dst").alias("node")).agg(F.min("label").alias("near")))
@@ -75,7 +83,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
                   .select("site", F.col("node").alias("label"), F.col("label").alias("grand")))
         jumped = rounds.save(moved.join(parent, ["site", "label"], "left")
                              .select("site", "node", "old",
-                                     F.least("label", F.coalesce("grand", "label")).alias("label")))
+                                     F.least("label", F.coalesce("grand", "label")).alias("label"))
+                             .coalesce(files))
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.drop("old")
         if changed == 0:
