@@ -295,6 +295,11 @@ def top_tags_per_year(spark: SparkSession, root: str, dump=None, k: int = 5) ->
     return tags.top_tags_per_year(load(spark, root, "posts"), dump, k)
 
 
+def tag_experts(spark: SparkSession, root: str, dump=None, k: int = 10) -> DataFrame:
+    """Users whose answers earned the most, per site and tag."""
+    return tags.tag_experts(load(spark, root, "posts"), dump, k)
+
+
 def closed_question_rate(spark: SparkSession, root: str, dump=None) -> DataFrame:
     """Closed share of questions per site and tag."""
     return tags.closed_question_rate(load(spark, root, "posts"), dump)
@@ -344,8 +349,9 @@ def answer_count_reconciliation(spark: SparkSession, root: str, dump=None) -> Da
 
 # ------------------------------------------------------------ landed files
 
-def _landed_table(spark: SparkSession, root: str, file_name: str, out: str | None) -> DataFrame:
-    lines = load(spark, root, "dump_lines")
+def _landed_table(spark: SparkSession, root: str, file_name: str, out: str | None,
+                  source: str = "dump_lines") -> DataFrame:
+    lines = load(spark, root, source)
     out = out or run_folder(spark, "landed_" + file_name.split(".")[0].lower())
     landing.load_landed_table(lines, file_name, f"{out}/table", f"{out}/quarantine")
     names = [f[0] for f in dump_xml.TABLE_FIELDS[file_name]]
@@ -368,6 +374,18 @@ def parse_dump_comments(spark: SparkSession, root: str, out: str | None = None)
     return _landed_table(spark, root, "Comments.xml", out)
 
 
+def load_landed_votes(spark: SparkSession, root: str, url: str | None = None, table: str = "LANDED_VOTES",
+                      user: str | None = None, password: str | None = None,
+                      driver: str | None = None, out: str | None = None) -> DataFrame:
+    """Append landed Votes.xml rows to a database table; malformed lines go to quarantine.
+
+    Returns the rows that this run loaded.
+    """
+    votes = _landed_table(spark, root, "Votes.xml", out, "vote_lines")
+    jdbc.write_jdbc(votes, url or local_database_url(), table, "append", user, password, driver)
+    return votes
+
+
 def quarantine_bad_dump_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write every malformed landed line to the quarantine table; return it."""
     out = out or run_folder(spark, "quarantine")

@@ -60,6 +60,27 @@ def top_tags_per_year(posts: DataFrame, dump=None, k: int = 5) -> DataFrame:
     return ranked.select("site", "year", F.col("rank").cast("int"), "tag", "questions")
 
 
+def tag_experts(posts: DataFrame, dump=None, k: int = 10) -> DataFrame:
+    """The k owners per site and tag whose answers earned the highest total score.
+
+    An answer counts for each tag of its question. Ties go to more answers,
+    then to the smaller user id.
+    """
+    d = tables.dump_value(dump, posts)
+    answers = tables.distinct_rows(
+        tables.in_dump(posts, d).where((F.col("post_type_id") == 2) & F.col("owner_user_id").isNotNull()),
+        ["site", "id"], ["parent_id", "owner_user_id", "score"])
+    # Answers of one owner to one question are summed before tags multiply them.
+    per_question = answers.groupBy("site", "parent_id", "owner_user_id").agg(
+        F.count("*").alias("answers"), F.sum("score").alias("total_score"))
+    topics = question_tags(posts, d).withColumnRenamed("id", "parent_id")
+    totals = per_question.join(topics, ["site", "parent_id"]).groupBy("site", "tag", "owner_user_id").agg(
+        F.sum("answers").alias("answers"), F.sum("total_score").alias("total_score"))
+    w = Window.partitionBy("site", "tag").orderBy(F.desc("total_score"), F.desc("answers"), "owner_user_id")
+    return (totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("site", "tag", "rank", "owner_user_id", "answers", "total_score"))
+
+
 def closed_question_rate(posts: DataFrame, dump=None) -> DataFrame:
     """Share of closed questions per site and tag."""
     qt = question_tags(posts, dump, ["closed_date"])
@@ -112,6 +133,17 @@ r AS (SELECT site, year, CAST(row_number() OVER (PARTITION BY site, year
 SELECT * FROM r WHERE rank <= 5
 """
 
+TAG_EXPERTS_SQL = TAGS_CTE + """,
+a AS (SELECT DISTINCT site, id, parent_id, owner_user_id, score FROM posts
+      WHERE post_type_id = 2 AND owner_user_id IS NOT NULL AND dump_date = (SELECT max(dump_date) FROM posts)),
+t AS (SELECT a.site, tag, a.owner_user_id, count(*) AS answers, CAST(sum(a.score) AS BIGINT) AS total_score
+      FROM a JOIN qt ON a.site = qt.site AND a.parent_id = qt.id GROUP BY 1, 2, 3)
+SELECT site, tag, CAST(row_number() OVER (PARTITION BY site, tag
+       ORDER BY total_score DESC, answers DESC, owner_user_id) AS INTEGER) AS rank,
+       owner_user_id, answers, total_score
+FROM t QUALIFY rank <= 10
+"""
+
 CLOSED_QUESTION_RATE_SQL = TAGS_CTE + """
 SELECT site, tag, count(*), count(closed_date), CAST(count(closed_date) AS DOUBLE) / count(*)
 FROM qt GROUP BY site, tag

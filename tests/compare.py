@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("sites", "users", "posts", "comments", "votes", "dump_lines",
-          "listing_pages", "archive_members", "staging_log")
+          "listing_pages", "archive_members", "staging_log", "vote_lines")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -6,6 +6,7 @@ import pytest
 
 from sitepulse import jobs
 from sitepulse.plans import analytics, quality, tags
+from sitepulse.sources import dump_xml
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -26,6 +27,8 @@ CASES = [
     (jobs.tag_counts, tags.TAG_COUNTS_SQL),
     (jobs.tag_pairs, tags.TAG_PAIRS_SQL),
     (jobs.top_tags_per_year, tags.TOP_TAGS_PER_YEAR_SQL),
+    (jobs.tag_experts, tags.TAG_EXPERTS_SQL),
+    (jobs.load_landed_votes, dump_xml.LOAD_LANDED_VOTES_SQL),
     (jobs.closed_question_rate, tags.CLOSED_QUESTION_RATE_SQL),
     (jobs.approx_top_tags, tags.APPROX_TOP_TAGS_SQL),
     (jobs.integrity_report, quality.INTEGRITY_REPORT_SQL),
