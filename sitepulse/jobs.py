@@ -83,13 +83,14 @@ def user_activity_to_database(spark: SparkSession, root: str, url: str | None =
 def site_user_activity(spark: SparkSession, root: str,
                        archive_url: str = "https://dumps.example/qa-dumps/cooking.example.7z",
                        url: str | None = None, table: str = "SITE_USER_ACTIVITY",
-                       dump=None, as_of=None, days: int = 120) -> DataFrame:
+                       dump=None, as_of=None, days: int = 120, user: str | None = None,
+                       password: str | None = None, driver: str | None = None) -> DataFrame:
     """The flagship for the site an archive URL names, appended to a database table."""
     users, posts = _up(spark, root)
     result = activity.site_user_activity(users, posts, archive_url, dump, as_of, days)
     url = url or local_database_url()
-    jdbc.write_jdbc(result, url, table)
-    return jdbc.read_jdbc(spark, url, table, result.schema)
+    jdbc.write_jdbc(result, url, table, "append", user, password, driver)
+    return jdbc.read_jdbc(spark, url, table, result.schema, user, password, driver)
 
 
 def user_activity_to_catalog(spark: SparkSession, root: str, database: str = "sitepulse",
@@ -394,13 +395,19 @@ def quarantine_bad_dump_lines(spark: SparkSession, root: str, out: str | None =
 
 
 def landed_dump_user_activity(spark: SparkSession, root: str, url: str | None = None,
-                              table: str = "LANDED_USER_ACTIVITY", as_of=None,
-                              days: int = 120) -> DataFrame:
-    """Activity per landed user, appended to a database table; return its rows."""
-    result = landing.landed_user_activity(load(spark, root, "dump_lines"), as_of, days)
+                              table: str = "LANDED_USER_ACTIVITY", as_of=None, days: int = 120,
+                              user: str | None = None, password: str | None = None,
+                              driver: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Activity per landed user, appended to a database table; return its rows.
+
+    Malformed lines are written to the ``quarantine`` folder.
+    """
+    lines = load(spark, root, "dump_lines")
+    dump_xml.quarantine(lines).write.mode("overwrite").parquet(quarantine or run_folder(spark, "quarantine"))
+    result = landing.landed_user_activity(lines, as_of, days)
     url = url or local_database_url()
-    jdbc.write_jdbc(result, url, table)
-    return jdbc.read_jdbc(spark, url, table, result.schema)
+    jdbc.write_jdbc(result, url, table, "append", user, password, driver)
+    return jdbc.read_jdbc(spark, url, table, result.schema, user, password, driver)
 
 
 # ----------------------------------------------------------------- staging
@@ -648,7 +655,8 @@ def answer_acceptance_prediction(spark: SparkSession, root: str, model_dir: str
 
 def archive_to_database(spark: SparkSession, root: str, dest: str | None = None,
                         url: str | None = None, table: str = "USER_ACTIVITY",
-                        connections: int = 16, timeout: float = 30.0) -> DataFrame:
+                        connections: int = 16, timeout: float = 30.0, user: str | None = None,
+                        password: str | None = None, driver: str | None = None) -> DataFrame:
     """Whole run: stage new archives, read the staged XML, compute activity, append to the database.
 
     Sites that failed to stage contribute nothing. Returns the rows written.
@@ -658,8 +666,8 @@ def archive_to_database(spark: SparkSession, root: str, dest: str | None = None,
                                    load(spark, root, "staging_log"),
                                    load(spark, root, "archive_members"), dest, connections, timeout)
     url = url or local_database_url()
-    jdbc.write_jdbc(result, url, table)
-    return jdbc.read_jdbc(spark, url, table, result.schema)
+    jdbc.write_jdbc(result, url, table, "append", user, password, driver)
+    return jdbc.read_jdbc(spark, url, table, result.schema, user, password, driver)
 
 
 def staging_user_activity(spark: SparkSession, pages: DataFrame, staging_log: DataFrame,
