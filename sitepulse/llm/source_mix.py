@@ -1,24 +1,36 @@
 """Mixing of sources to target weights by a low-discrepancy schedule.
 
 Each source's documents are shuffled and laid end to end as one stream of
-words, which is cut into blocks of equal length. Slot k of the schedule takes
-the fractional part of k times the golden ratio and maps it through the
-cumulative target weights to a source; its rank among that source's slots says
-which block it reads. Any stretch of the schedule thereby holds the sources
-close to their weights, without random numbers, and reruns agree.
+words, which is cut into short blocks of equal length. Slot k of the schedule
+takes the fractional part of k times the golden ratio and maps it through the
+sources' cumulative shares of all slots to a source; its rank among that
+source's slots says which block it reads. Any stretch of the schedule thereby
+holds the sources close to their weights, without random numbers, and reruns
+agree.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitepulse.llm.columns import count_words, stored, table
 
-# The fractional part of the golden ratio: the step between slots.
-GOLDEN = 0.6180339887498949
+# The fractional part of the golden ratio, in units of 2^-64: the step between
+# slots. Products wrap around, so the fraction stays exact in long schedules.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # A source's documents are put in order in runs of about this many rows.
 RUN = 50_000
+# Slots that are ranked at once.
+SPAN = 1 << 16
+# Words in a block. Small sources have shorter ones, so that this many make up
+# the source and its target.
+BLOCK = 256
+LEAST_BLOCKS = 1024
 
 
 def source_targets(sizes: list[int], weights: list[float], max_repeats: int = 3) -> list[float]:
@@ -57,34 +69,57 @@ def _laid_out(sizes: DataFrame, n_rows: int) -> DataFrame:
         .withColumn("begin", F.col("start") + F.col("offset")).drop("start", "offset"))
 
 
-def schedule(sources: DataFrame, n_slots: int, max_repeats: int = 3) -> DataFrame:
-    """The order in which blocks are read: ``slot``, ``source_no``, ``block``, ``repeat``.
+def sources_of(slots: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The number of the source that each slot reads, by the upper bounds of the sources' shares."""
+    return np.searchsorted(high, slots.astype(np.uint64) * GOLDEN * 2.0**-64, side="right")
+
+
+def count_slots(spark: SparkSession, high: list[float], n_slots: int) -> DataFrame:
+    """How many ``slots`` each ``source_no`` has in each ``span`` of the schedule."""
+    bounds, length = np.array(high), SPAN
+
+    def counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            for span in f["id"]:
+                slots = np.arange(span * length, min((span + 1) * length, n_slots))
+                numbers, counts = np.unique(sources_of(slots, bounds), return_counts=True)
+                yield pd.DataFrame({"span": span, "source_no": numbers, "slots": counts})
+
+    return spark.range(-(-n_slots // length)).mapInPandas(counted, "span long, source_no int, slots long")
 
-    ``sources`` has, per source, ``source_no``, its number of ``blocks`` and
-    the upper bound ``high`` of its share of the interval from 0 to 1.
+
+def schedule(counts: DataFrame, high: list[float], n_slots: int) -> DataFrame:
+    """Every ``slot`` with its ``source_no`` and its ``rank`` among that source's slots, from 0.
+
+    ``counts`` is the result of :func:`count_slots` for the same schedule. Its
+    running sums join up the spans, so each span is ranked by itself.
     """
-    spark = sources.sparkSession
-    bounds = F.array(*[F.lit(r["high"]) for r in sources.orderBy("source_no").collect()])
-    point = (F.col("id") * F.lit(GOLDEN)) % F.lit(1.0)
-    slots = spark.range(n_slots).select(
-        F.col("id").alias("slot"), F.size(F.filter(bounds, lambda b: b <= point)).alias("source_no"))
-    rank = F.row_number().over(Window.partitionBy("source_no").orderBy("slot")) - 1
-    return (
-        slots.withColumn("rank", rank).join(F.broadcast(sources), "source_no")
-        .select("slot", "source_no", (F.col("rank") % F.col("blocks")).alias("block"),
-                F.floor(F.col("rank") / F.col("blocks")).alias("repeat"))
-        .where(F.col("repeat") < max_repeats))
+    bounds, length = np.array(high), SPAN
+    earlier = Window.partitionBy("source_no").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = counts.withColumn("before", F.coalesce(F.sum("slots").over(earlier), F.lit(0))).groupBy("span").agg(
+        F.sort_array(F.collect_list(F.struct("source_no", "before"))).alias("s")).select("span", "s.before")
+
+    def ranked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            for span, before in zip(f["span"], f["before"]):
+                slots = np.arange(span * length, min((span + 1) * length, n_slots))
+                numbers = sources_of(slots, bounds)
+                order = np.argsort(numbers, kind="stable")
+                _, first, n = np.unique(numbers[order], return_index=True, return_counts=True)
+                yield pd.DataFrame({"slot": slots[order], "source_no": numbers[order],
+                                    "rank": np.arange(len(slots)) + np.repeat(np.asarray(before) - first, n)})
+
+    return spans.mapInPandas(ranked, "slot long, source_no int, rank long")
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
-                max_repeats: int = 3, slots: int = 1 << 18) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), max_repeats: int = 3) -> DataFrame:
     """How much of each document a mix of the sources takes.
 
     ``weights`` go to the sources in turn, by the code-point order of their
     names, null last. The mix is as long as the corpus; its targets are those
-    of :func:`source_targets`. ``slots`` is the length of the schedule at any
-    corpus size: blocks grow with the corpus, and a source comes within a few
-    blocks of its target.
+    of :func:`source_targets`. Blocks keep their length at any corpus size, so
+    the schedule grows with the corpus, and a source of any size comes within
+    a few of its own blocks of its target.
 
     Returns one row per input row: ``doc_id``, ``source``, ``size`` (words),
     ``source_size``, ``target`` (of its source), ``taken`` (words the mix
@@ -102,31 +137,30 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
     words = sum(r["size"] for r in totals)
     targets = source_targets([r["size"] for r in totals], [
         weights[i % len(weights)] for i in range(len(totals))], max_repeats) if words else [0.0] * len(totals)
-    block = max(1, -(-words // slots))
-    rows, high = [], 0.0
-    for i, (r, t) in enumerate(zip(totals, targets)):
-        high += t / max(words, 1)
-        last = i == len(totals) - 1
-        rows.append((i, r["source"], r["size"], t, max(1, -(-r["size"] // block)), 2.0 if last else high))
+    lengths = [max(1, min(BLOCK, int(min(r["size"], t)) // LEAST_BLOCKS)) for r, t in zip(totals, targets)]
+    blocks = [-(-r["size"] // length) for r, length in zip(totals, lengths)]
+    shares = np.cumsum([t * n / max(r["size"], 1) for r, t, n in zip(totals, targets, blocks)])
+    n_slots = round(float(shares[-1])) if words else 0
+    high = [*(shares[:-1] / max(n_slots, 1)).tolist(), 2.0]
+    counts = stored(count_slots(spark, high, n_slots), "mix-slots")
+    slots = {r["source_no"]: r["n"] for r in counts.groupBy("source_no").agg(F.sum("slots").alias("n")).collect()}
     sources = spark.createDataFrame(
-        rows, "source_no int, source string, source_size long, target double, blocks long, high double")
-    reads = schedule(sources.select("source_no", "blocks", "high"), -(-words // block), max_repeats).groupBy(
-        "source_no", "block").agg(F.count("*").alias("reads"), F.min("slot").alias("slot"))
+        [(i, r["source"], r["size"], t, length, n, min(slots.get(i, 0), max_repeats * n))
+         for i, (r, t, length, n) in enumerate(zip(totals, targets, lengths, blocks))],
+        "source_no int, source string, source_size long, target double, length long, blocks long, reads long")
     numbered = sizes.join(F.broadcast(sources), sizes["source"].eqNullSafe(sources["source"])).select(
         "doc_id", "source_no", "size")
-    laid = _laid_out(numbered, sum(r["docs"] for r in totals))
-    last_block = F.floor((F.col("begin") + F.col("size") - 1) / block)
-    pieces = laid.withColumn("block", F.explode(F.when(F.col("size") > 0, F.sequence(
-        F.floor(F.col("begin") / block), last_block)).otherwise(F.array(F.lit(-1).cast("long")))))
-    inside = F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * block) - \
-        F.greatest(F.col("begin"), F.col("block") * block)
-    # The schedule has at most `slots` rows, whatever the corpus holds.
-    taken = (
-        pieces.join(F.broadcast(reads), ["source_no", "block"], "left")
-        .groupBy("source_no", "run", "rank", "doc_id", "size")
-        .agg(F.coalesce(F.sum(F.col("reads") * inside), F.lit(0)).cast("long").alias("taken"),
-             F.min("slot").alias("first_slot")))
-    return taken.join(F.broadcast(sources), "source_no").select(
+    laid = _laid_out(numbered, sum(r["docs"] for r in totals)).join(F.broadcast(sources), "source_no")
+    # Blocks are read in turn: all of them some times over, then the first ones once more.
+    again = F.expr("reads % greatest(blocks, 1) * length") - F.col("begin")
+    taken = F.expr("reads div greatest(blocks, 1)") * F.col("size") + F.greatest(F.lit(0), F.least("size", again))
+    # A document first appears where its first block does. Those without words have none of their own.
+    block = F.when(F.col("size") > 0, F.expr("begin div length")).otherwise(-F.col("rank"))
+    first = schedule(counts, high, n_slots).select(
+        "source_no", F.col("rank").alias("block"), F.col("slot").alias("first_slot"))
+    first = first.join(F.broadcast(sources.select("source_no", "blocks")), "source_no").where("block < blocks")
+    return laid.withColumns({"taken": taken.cast("long"), "block": block}).drop("blocks").join(
+        first, ["source_no", "block"], "left").select(
         "doc_id", "source", "size", "source_size", "target", "taken", "first_slot")
 
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from sitepulse.llm import source_mix
 from sitepulse.llm.line_dedup import drop_shared_lines
 from sitepulse.llm.preferences import format_preferences
 from sitepulse.llm.quality_rules import judge
@@ -74,6 +75,45 @@ def test_mix_meets_targets_without_overuse(make, odd_rows):
     assert sorted(map(str, got)) == sorted(map(str, mix_sources(make(rows)).collect()))
 
 
+def test_small_sources_meet_targets_beside_large_ones(spark, make):
+    small = make([(i, f"small{i % 5}", prose(i, 4 + i % 5)) for i in range(25)]).select("doc_id", "source", "text")
+    large = spark.range(100, 160, 1, 8).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("large"), F.col("id") % 3).alias("source"),
+        F.repeat(F.lit("w "), 1_000_000).alias("text"))
+    got = mix_sources(small.union(large)).groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target"), F.count("first_slot").alias("placed")).collect()
+    assert len(got) == 8
+    for r in got:
+        assert abs(r["taken"] - r["target"]) <= max(5, 0.01 * r["target"]), r
+        assert r["placed"] >= 5
+
+
+def test_documents_are_read_where_the_schedule_says(make, monkeypatch):
+    monkeypatch.setattr(source_mix, "SPAN", 50)
+    monkeypatch.setattr(source_mix, "LEAST_BLOCKS", 100)
+    got = mix_sources(make([(i, "abc"[i % 3], prose(i, 100 + i)) for i in range(60)])).collect()
+    sizes = {r["source"]: (r["source_size"], r["target"]) for r in got}
+    lengths = {s: max(1, min(256, int(min(x)) // 100)) for s, x in sizes.items()}
+    blocks = {s: -(-sizes[s][0] // n) for s, n in lengths.items()}
+    shares = {s: sizes[s][1] * blocks[s] / sizes[s][0] for s in "abc"}
+    n_slots, reads = round(sum(shares.values())), defaultdict(list)
+    for k in range(n_slots):
+        point = k * 0x9E3779B97F4A7C15 % 2**64 / 2**64 * n_slots
+        reads["a" if point < shares["a"] else "b" if point < shares["a"] + shares["b"] else "c"].append(k)
+    for s in "abc":
+        begin = 0
+        assert lengths[s] > 1
+        for r in sorted((r for r in got if r["source"] == s), key=lambda r: (r["first_slot"] is None, r["first_slot"])):
+            held = [(k, min(begin + r["size"], (b + 1) * lengths[s]) - max(begin, b * lengths[s]))
+                    for i, k in enumerate(reads[s][:3 * blocks[s]]) for b in [i % blocks[s]]]
+            held = [(k, n) for k, n in held if n > 0]
+            if r["first_slot"] is None:
+                assert r["taken"] == 0
+                continue
+            assert (r["taken"], r["first_slot"]) == (sum(n for _, n in held), held[0][0])
+            begin += r["size"]
+
+
 def test_preferences_share_one_prompt(spark):
     # Chat turns made up for the test.
     start = [("user", "Hi"), ("assistant", "Hello"), ("user", None)]
