@@ -55,7 +55,8 @@ class Rule(NamedTuple):
     label: str
     priority: int
     confidence: float
-    keywords: tuple[str, ...]
+    phrase: str
+    keywords: frozenset[str]
     pattern: re.Pattern
 
 
@@ -65,8 +66,7 @@ def phrase_pattern(phrase: str) -> re.Pattern:
 
 
 def _rule(label: str, priority: int, confidence: float, phrase: str) -> Rule:
-    longest = sorted(set(phrase.split()), key=len)[-2:]
-    return Rule(label, priority, confidence, tuple(longest), phrase_pattern(phrase))
+    return Rule(label, priority, confidence, phrase, frozenset(phrase.split()), phrase_pattern(phrase))
 
 
 @cache
@@ -95,6 +95,15 @@ def rules() -> list[Rule]:
     return sorted(found, key=lambda r: r.priority)
 
 
+@cache
+def _by_keyword() -> dict[str, list[Rule]]:
+    """The rules under the longest keyword of each."""
+    found: dict[str, list[Rule]] = {}
+    for r in rules():
+        found.setdefault(max(r.phrase.split(), key=len), []).append(r)
+    return found
+
+
 @cache
 def _base() -> list[tuple[str, tuple[str, ...], re.Pattern]]:
     return [(label, tuple(p.split()), phrase_pattern(p)) for p, label in BASE_PHRASES.items()]
@@ -105,12 +114,11 @@ def detect(text: str) -> list[tuple[int, int, str, float]]:
 
     A detection inside a kept one of the same or a higher priority is dropped.
     """
-    held = {k: k in text for r in rules() for k in r.keywords} if "licen" in text or "cc" in text or \
-        "spdx" in text or "domain" in text or "gpl" in text or "confidential" in text or "permission" in text or \
-        "clause" in text else {}
+    words = set(_WORDS.findall(text))
     kept: list[tuple[int, int, str, float]] = []
-    spans = [(r.priority, m.start() - m.end(), m.start(), m.end(), r) for r in rules()
-             if held and all(held[k] for k in r.keywords) for m in r.pattern.finditer(text)]
+    spans = [(r.priority, m.start() - m.end(), m.start(), m.end(), r)
+             for keyword, some in _by_keyword().items() if keyword in words
+             for r in some if r.keywords <= words for m in r.pattern.finditer(text)]
     for _, _, start, end, rule in sorted(spans, key=lambda s: s[:4]):
         if not any(a <= start and end <= b for a, b, _, _ in kept):
             kept.append((start, end, rule.label, rule.confidence))

@@ -107,6 +107,12 @@ def test_licenses(make, odd_rows):
     assert [x[2] for x in detect("the apache license, version 2.0 of it")] == ["apache-2.0"]
 
 
+def test_every_license_rule_finds_its_phrase():
+    for r in rules():
+        assert (0, len(r.phrase), r.label, r.confidence) in detect(r.phrase), r.phrase
+    assert [x[2] for x in detect("under the mpl 2.0 or creative commons by-sa 4.0")] == ["mpl-2.0", "cc-by-sa-4.0"]
+
+
 def test_quality_model_scores_unseen_texts(make, odd_rows):
     good = [prose(i, 80) for i in range(120)]
     bad = [t.replace(" ", " | ") for t in (prose(500 + i, 80) for i in range(60))]
