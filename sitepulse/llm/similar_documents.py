@@ -108,7 +108,7 @@ def link(left: list[np.ndarray], right: list[np.ndarray] | None) -> np.ndarray:
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """Per document the size of its shingle set, a 64-bit key of the set, and its first shingles.
+    """Per document a hash of its text, the size of its shingle set, a 64-bit key of the set, and its first shingles.
 
     Linked documents share at least ``common_at_least`` of those shingles.
     """
@@ -123,10 +123,22 @@ def _sets(docs: DataFrame) -> DataFrame:
             out = pd.DataFrame(rows, columns=["n", "node", "first"])
             out["node"] = out["node"].astype("Int64")
             out.insert(0, "doc_id", f["doc_id"].to_numpy())
+            out.insert(1, "text_hash", f["text_hash"].to_numpy())
             yield out
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(made, f"doc_id {kind}, n long, node long, first array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInPandas(
+        made, f"doc_id {kind}, text_hash long, n long, node long, first array<long>")
+
+
+def _one_text(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """``members`` with the ``text`` of each, found by its least ``doc_id`` and the text's hash.
+
+    Texts without an id are told apart by their hash alone, so their copies go first.
+    """
+    texts = docs.select("doc_id", F.xxhash64("text").alias("hash"), "text")
+    texts = texts.where("doc_id is not null").union(texts.where("doc_id is null").dropDuplicates(["hash"]))
+    return texts.join(members, F.col("doc_id").eqNullSafe(F.col("least")) & (F.col("hash") == F.col("text_hash")))
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
@@ -194,16 +206,16 @@ def group_similar(docs: DataFrame) -> DataFrame:
     """
     sets = stored(_sets(docs), "shingles")
     by_node = stored(sets.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("least"), F.count("*").alias("docs")), "shingle-nodes")
+        F.min("doc_id").alias("least"), F.count("*").alias("docs"),
+        F.coalesce(F.min_by("text_hash", "doc_id"), F.min("text_hash")).alias("text_hash")), "shingle-nodes")
     nodes = sets.where("node is not null").select("node", "n", "first").dropDuplicates(["node"])
     clusters = stored(_clusters(stored(_candidates(nodes), "shared-shingles")), "shingle-clusters")
     sized = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     members = clusters.join(sized, "cluster").join(by_node, "node").select(
-        "cluster", "tiles", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int").alias("tile"), "node", "least")
+        "cluster", "tiles", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int").alias("tile"), "node", "least", "text_hash")
     members = stored(members, "shingle-members")
     members = F.broadcast(members) if members.count() <= SMALL_ROWS else members
-    texts = docs.select(F.col("doc_id").alias("least"), "text").join(members, "least")
-    edges = stored(_links(texts), "document-links")
+    edges = stored(_links(_one_text(docs, members)), "document-links")
     joined = connected_components(edges.select(F.lit(0).alias("site"), "src", "dst"))
     grouped = by_node.join(joined.select("node", "component"), "node", "left").where(
         "docs > 1 or component is not null").select("node", F.coalesce("component", "node").alias("root"), "least")

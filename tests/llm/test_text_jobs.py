@@ -69,6 +69,15 @@ def test_groups_of_odd_rows(make, odd_rows):
     assert group_similar(make([])).count() == 0
 
 
+def test_documents_without_id_link_others(make):
+    words = prose(70, 100).lower().split()
+    first, last = [f"new{i}" for i in range(8)] + words[8:], words[:-8] + [f"new{i}" for i in range(8)]
+    rows = [(1, "a", " ".join(first)), (None, "a", " ".join(words)), (None, "a", " ".join(words)),
+            (2, "a", " ".join(last)), (None, "a", prose(71, 100)), (3, "a", prose(72, 100))]
+    got = sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in group_similar(make(rows)).collect())
+    assert got == [(0, 0), (0, 1), (0, 1), (1, 1), (2, 1), (3, 3)]
+
+
 def _plain_spans(text):
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
                 "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
