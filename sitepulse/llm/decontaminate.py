@@ -60,8 +60,10 @@ def _word_count(texts: DataFrame) -> DataFrame:
             f["span"] = [min(SPAN, len(w)) for w in hash_texts(list(f["text"]), PLAIN)]
             yield f[f["span"] > 0]
 
-    kind = texts.schema["item_id"].dataType.simpleString()
-    return texts.select("item_id", "text").mapInPandas(counted, f"item_id {kind}, text string, span int")
+    # An item without an id goes by its text.
+    key = F.xxhash64("item_id", F.when(F.col("item_id").isNull(), F.col("text"))).alias("item_key")
+    return texts.select(key, F.col("item_id").cast("string").alias("id"), "text").mapInPandas(
+        counted, "item_key long, id string, text string, span int")
 
 
 def _hits(words: np.ndarray, items: list[np.ndarray]) -> tuple[np.ndarray, list[bool]]:
@@ -89,13 +91,13 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``contaminated`` (at least a twentieth of the words are hit).
 
     Null and wordless texts have no words and no hits, wordless items match
-    nothing. Items with a null id are left out. Repeated rows fare alike; items
-    that share an id count as one. Empty tables give no rows or no hits.
+    nothing. Items with a null id count as any other, but ``item_ids`` can't name
+    them. Repeated rows fare alike; items that share an id count as one. Empty tables give no rows or no hits.
     """
-    known = stored(_word_count(items.where("item_id is not null")), "benchmark-items")
+    known = stored(_word_count(items), "benchmark-items")
     spans = sorted(r["span"] for r in known.select("span").distinct().collect())
     # Each item is searched by its own length; there are at most 13 lengths.
-    prints = [_fingerprints(known.where(F.col("span") == s), "item_id", [s]) for s in spans]
+    prints = [_fingerprints(known.where(F.col("span") == s), "item_key", [s]) for s in spans]
     found = None
     for p in prints:
         found = p if found is None else found.union(p)
@@ -104,12 +106,12 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     else:
         marks = stored(found.distinct(), "benchmark-prints")
         marks = F.broadcast(marks) if marks.count() <= SMALL_ROWS else marks
-        pairs = _fingerprints(docs, "doc_id", spans).join(marks, "print").select("doc_id", "item_id").distinct()
-        texts = known.select("item_id", "text")
+        pairs = _fingerprints(docs, "doc_id", spans).join(marks, "print").select("doc_id", "item_key").distinct()
+        texts = known.select("item_key", "id", "text")
         if texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] <= SMALL_BYTES:
             texts = F.broadcast(texts)
-        matches = stored(pairs.join(texts, "item_id").groupBy("doc_id").agg(F.collect_set(F.struct(
-            F.col("item_id").cast("string").alias("id"), "text")).alias("items")), "benchmark-matches")
+        matches = stored(pairs.join(texts, "item_key").groupBy("doc_id").agg(
+            F.collect_set(F.struct("id", "text")).alias("items")), "benchmark-matches")
         size = matches.agg(F.sum(F.length(F.to_json("items")))).first()[0] or 0
         matches = F.broadcast(matches) if size <= SMALL_BYTES else matches
     matches = matches.withColumnRenamed("doc_id", "of")
@@ -121,7 +123,7 @@ def find_contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
             for words, given in zip(hash_texts(list(f["text"]), PLAIN), f["items"]):
                 given = [] if given is None else list(given)
                 hit, copied = _hits(words, list(hash_texts([x["text"] for x in given], PLAIN)))
-                rows.append((len(words), int(hit.sum()), sorted({x["id"] for x, c in zip(given, copied) if c})))
+                rows.append((len(words), int(hit.sum()), sorted({x["id"] for x, c in zip(given, copied) if c and x["id"] is not None})))
             out = pd.DataFrame(rows, columns=["n_words", "n_hit", "item_ids"])
             out.insert(0, "doc_id", f["doc_id"].to_numpy())
             yield out

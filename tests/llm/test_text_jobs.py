@@ -26,7 +26,8 @@ def test_contamination_matches_brute_force(spark, make, odd_rows):
     assert (got[30]["n_hit"], got[30]["item_ids"], got[30]["contaminated"]) == (13, ["1"], True)
     assert got[31]["n_hit"] == 0 and got[33]["n_hit"] == got[33]["n_words"]
     assert (got[32]["n_hit"], got[32]["item_ids"], got[32]["contaminated"]) == (4, ["2"], False)
-    assert all(not got[i]["contaminated"] for i, *_ in odd_rows)
+    assert all(not got[i]["contaminated"] for i, *_ in odd_rows if i is not None)
+    assert (got[None]["n_hit"], got[None]["item_ids"], got[None]["contaminated"]) == (2, [], True)
     assert find_contamination(make(rows), items.limit(0)).where("n_hit > 0").count() == 0
 
 
