@@ -55,12 +55,12 @@ def _laid_out(sizes: DataFrame, n_rows: int) -> DataFrame:
 
     Running sums over the runs join them up, so no task orders a whole source.
     """
-    key = F.xxhash64(F.lit(17), F.col("doc_id"))
+    key = F.xxhash64(F.lit(17), F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col("text_hash")))
     placed = sizes.withColumn("run", F.pmod(key, F.lit(max(1, n_rows // RUN))))
     runs = placed.groupBy("source_no", "run").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source_no").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     starts = runs.select("source_no", "run", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
-    order = Window.partitionBy("source_no", "run").orderBy(key, "doc_id", "size")
+    order = Window.partitionBy("source_no", "run").orderBy(key, "doc_id", "size", "text_hash")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         placed.withColumns({"rank": F.row_number().over(order),
@@ -121,7 +121,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), m
     the schedule grows with the corpus, and a source of any size comes within
     a few of its own blocks of its target.
 
-    Returns one row per input row: ``doc_id``, ``source``, ``size`` (words),
+    Returns one row per input row: ``doc_id``, ``text_hash`` (xxhash64 of the
+    text, for rows without an id of their own), ``source``, ``size`` (words),
     ``source_size``, ``target`` (of its source), ``taken`` (words the mix
     reads, repeats counted, at most ``max_repeats`` times the size) and
     ``first_slot`` (where in the schedule it first appears; null if nowhere).
@@ -130,7 +131,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), m
     per source passes through the driver; other columns play no part.
     """
     spark = docs.sparkSession
-    sizes = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"),
+    sizes = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("source").cast("string").alias("source"),
                                count_words(F.col("text")).alias("size")), "mix-sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).collect()
     totals.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode("utf-8")))
@@ -149,7 +150,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), m
          for i, (r, t, length, n) in enumerate(zip(totals, targets, lengths, blocks))],
         "source_no int, source string, source_size long, target double, length long, blocks long, reads long")
     numbered = sizes.join(F.broadcast(sources), sizes["source"].eqNullSafe(sources["source"])).select(
-        "doc_id", "source_no", "size")
+        "doc_id", "text_hash", "source_no", "size")
     laid = _laid_out(numbered, sum(r["docs"] for r in totals)).join(F.broadcast(sources), "source_no")
     # Blocks are read in turn: all of them some times over, then the first ones once more.
     again = F.expr("reads % greatest(blocks, 1) * length") - F.col("begin")
@@ -161,7 +162,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), m
     first = first.join(F.broadcast(sources.select("source_no", "blocks")), "source_no").where("block < blocks")
     return laid.withColumns({"taken": taken.cast("long"), "block": block}).drop("blocks").join(
         first, ["source_no", "block"], "left").select(
-        "doc_id", "source", "size", "source_size", "target", "taken", "first_slot")
+        "doc_id", "text_hash", "source", "size", "source_size", "target", "taken", "first_slot")
 
 
 def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:

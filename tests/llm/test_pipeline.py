@@ -22,3 +22,9 @@ def test_pipeline_keeps_clean_documents_once(spark, make, scratch):
     assert kept == {*texts, 102}
     mixed = corpus_pipeline.run(spark, scratch).collect()
     assert {r["doc_id"] for r in mixed} <= set(texts) and all(r["taken"] > 0 for r in mixed)
+
+
+def test_mix_keeps_documents_without_id(spark, make, scratch):
+    rows = [(None, "a", prose(1, 40)), (None, "a", prose(2, 50)), (3, "a", prose(3, 60))]
+    got = corpus_pipeline.mix(spark, make(rows), scratch).collect()
+    assert sorted((r["text"], r["size"], r["taken"]) for r in got) == sorted((t, n, n) for (*_, t), n in zip(rows, (40, 50, 60)))
