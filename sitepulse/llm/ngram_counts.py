@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sitepulse.llm.hashing import VISIBLE, hash_texts, mixed
 
 # Characters of text in a block, about.
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 5_000_000
 # Stands for the end of a text; also what the first word of a text follows.
 END = np.uint64(0x9E3779B97F4A7C15)
 _ONE = np.uint64(1)

@@ -51,6 +51,8 @@ def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def flushed() -> Iterator[pd.DataFrame]:
         for (lang, source), n in uses.items():
+            if not n:
+                continue
             held = docs[lang, source]
             yield pd.DataFrame({"lang": lang, "source": source, "term": [t.decode("utf-8", "replace") for t in n],
                                 "n": list(n.values()), "docs": [held[t] for t in n]})
