@@ -124,7 +124,7 @@ def test_stretches_end_where_the_list_leaves_them(n):
 
 
 def test_language_model_counts_and_scores(spark):
-    texts = [prose(i % 25, 40) for i in range(60)] + [None, prose(99, 20_000), "", " \n", "Unseen words only"]
+    texts = [prose(i % 24, 40) for i in range(60)] + [None, prose(99, 20_000), "", " \n", "Unseen words only"]
     docs = spark.createDataFrame([(i if i != 5 else None, t, "x", 0) for i, t in enumerate(texts)],
                                  "doc_id long, text string, block string, learn long")
     held = F.coalesce(F.col("doc_id") % 5 == 1, F.lit(False))
