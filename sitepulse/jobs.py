@@ -552,14 +552,15 @@ def _newest_dump_and_end(spark: SparkSession, root: str):
 
 def stream_user_activity(spark: SparkSession, root: str, work: str | None = None,
                          days: int = 120, url: str | None = None,
-                         table: str = "USER_ACTIVITY_UPDATES") -> DataFrame:
+                         table: str = "USER_ACTIVITY_UPDATES", user: str | None = None,
+                         password: str | None = None, driver: str | None = None) -> DataFrame:
     """The activity report kept current by a checkpointed stream over arriving posts.
 
     Each micro-batch's changed owners are also appended to a database table.
     """
     dump, as_of = _newest_dump_and_end(spark, root)
     work = work or run_folder(spark, "stream_user_activity")
-    deliver = streams.jdbc_delivery(url or local_database_url(), table)
+    deliver = streams.jdbc_delivery(url or local_database_url(), table, user=user, password=password, driver=driver)
     q = streams.start_user_activity(_stream(spark, root, "posts"), dump, as_of,
                                     f"{work}/owners", f"{work}/checkpoint", days, deliver=deliver)
     streams.wait(q)
@@ -582,14 +583,13 @@ def stream_recent_activity_live(spark: SparkSession, root: str, work: str | None
 def stream_posts_per_site_hour(spark: SparkSession, root: str, work: str | None = None,
                                as_of=None) -> DataFrame:
     """Distinct new questions and answers per site and hour, from streamed posts."""
-    from sitepulse.sinks.merge import read_current
-
     if as_of is None:
         as_of = _newest_dump_and_end(spark, root)[1]
     work = work or run_folder(spark, "stream_hourly")
     streams.wait(*streams.start_posts_per_hour(_stream(spark, root, "posts"), as_of, f"{work}/hourly",
                                                f"{work}/future", f"{work}/checkpoint"))
-    return read_current(spark, f"{work}/hourly").select("site", "hour_start", "questions", "answers")
+    return streams.current_groups(spark, f"{work}/hourly", ["site", "hour_start"]).select(
+        "site", "hour_start", "questions", "answers")
 
 
 def stream_dedup_posts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -612,12 +612,11 @@ def stream_landed_posts(spark: SparkSession, root: str, work: str | None = None)
 
 def stream_user_comment_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Distinct comments and latest comment time per user, from streamed comments."""
-    from sitepulse.sinks.merge import read_current
-
     work = work or run_folder(spark, "stream_comments")
     streams.wait(streams.start_user_comment_counts(_stream(spark, root, "comments"),
                                                    f"{work}/counts", f"{work}/checkpoint"))
-    return read_current(spark, f"{work}/counts").select("site", "user_id", "comments", "last_comment_at")
+    return streams.current_groups(spark, f"{work}/counts", ["site", "user_id"]).select(
+        "site", "user_id", "comments", "last_comment_at")
 
 
 # ------------------------------------------------- graphs, similarity, models

@@ -1,7 +1,8 @@
-"""Successive dumps merged into current tables instead of appended.
+"""Successive dumps kept as current tables instead of appended reports.
 
-Dumps are merged on ``(site, id)`` (see ``sinks.merge``). The newest
-``dump_date`` of a key wins, so rerunning any dump changes nothing.
+Each dump adds its rows to a table of changes (see ``sinks.changes``), and
+readers see every ``(site, id)`` as the newest ``dump_date`` has it. Loading a
+dump costs that dump's rows, and loading one again changes nothing.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitepulse.plans.activity import user_activity
-from sitepulse.sinks.merge import merge_into, read_current
+from sitepulse.sinks.changes import current_rows, write_changes
 from sitepulse.sources import tables
 
 
@@ -19,41 +20,35 @@ def dump_dates(df: DataFrame) -> list:
     return [r[0] for r in df.select("dump_date").distinct().orderBy("dump_date").collect()]
 
 
-def _newest(df: DataFrame, dumps: list | None) -> DataFrame:
-    """One row per site and id: that of the newest of the given dumps (all by default)."""
-    if dumps:
-        df = df.where(F.col("dump_date").isin(dumps))
-    last = Window.partitionBy("site", "id").orderBy(F.desc("dump_date"))
-    return df.withColumn("place", F.row_number().over(last)).where("place = 1").drop("place")
+def _of(df: DataFrame, dumps: list | None) -> DataFrame:
+    return df.where(F.col("dump_date").isin(dumps)) if dumps else df
 
 
 def merge_post_snapshots(spark: SparkSession, posts: DataFrame, target: str,
                          dumps: list | None = None) -> DataFrame:
-    """Merge the dumps of ``posts`` into ``target`` in one write; flag posts missing from the newest."""
-    merge_into(spark, target, _newest(posts, dumps), ["site", "id"], missing_flag="is_deleted",
-               partition_by=["site"], newest_by="dump_date")
-    return _in_order(read_current(spark, target), posts.columns + ["is_deleted"])
+    """Add the dumps of ``posts`` to ``target``; return its current posts.
 
-
-def _in_order(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Stored columns in the table's own order (partition columns come back last)."""
-    return df.select(*[F.col(c).cast("string").alias(c) if c == "site" else F.col(c) for c in columns])
+    ``is_deleted`` marks posts that are missing from the newest dump stored.
+    """
+    write_changes(_of(posts, dumps), target)
+    newest = spark.read.parquet(target).select(F.max("dump_date")).scalar()
+    return current_rows(spark, target, ["site", "id"], ["dump_date"]).select(
+        *posts.columns, (F.col("dump_date") < newest).alias("is_deleted"))
 
 
 def upsert_user_activity(spark: SparkSession, users: DataFrame, posts: DataFrame, target: str,
                          as_of=None, days: int = 120, dumps: list | None = None) -> DataFrame:
-    """Merge the dumps' user activity into ``target``, one current row per user.
+    """Add the dumps' user activity to ``target``; return one current row per user.
 
-    Without ``as_of`` all dumps are computed in one pass and merged in one
-    write; with it, each dump by itself.
+    Without ``as_of`` all dumps are computed in one pass; with it, each by itself.
     """
     if as_of is None:
-        reports = [_newest(user_activity_by_dump(users, posts, days), dumps)]
+        reports = [_of(user_activity_by_dump(users, posts, days), dumps)]
     else:
         reports = [user_activity(users, posts, d, as_of, days) for d in dumps or dump_dates(users)]
     for report in reports:
-        merge_into(spark, target, report, ["site", "id"], partition_by=["site"], newest_by="dump_date")
-    return _in_order(read_current(spark, target), reports[-1].columns)
+        write_changes(report, target)
+    return current_rows(spark, target, ["site", "id"], ["dump_date"])
 
 
 def user_activity_by_dump(users: DataFrame, posts: DataFrame, days: int = 120) -> DataFrame:

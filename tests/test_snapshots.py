@@ -6,7 +6,7 @@ import os
 
 from sitepulse import jobs
 from sitepulse.plans import activity, snapshots
-from sitepulse.sinks.merge import merge_into, read_current
+from sitepulse.sinks.changes import ChangeLog, current_rows, write_changes
 from sitepulse.sources.tables import load
 from tests.compare import assert_same, duck, rows_of
 
@@ -51,14 +51,34 @@ def test_dump_changes_see_every_column(spark, odd):
     assert_same(snapshots.dump_changes(load(spark, odd, "posts")), duck(odd), snapshots.DUMP_CHANGES_SQL)
 
 
-def test_merge_into_replaces_and_inserts(spark, scratch):
+def _changes(spark, *values):
+    return spark.createDataFrame([("s", *v) for v in values], "site string, id bigint, v string, day int")
+
+
+def test_newest_change_wins_in_any_order(spark, scratch):
+    target = os.path.join(scratch, "t")
+    assert current_rows(spark, target, ["site", "id"], ["day"], "site string, id bigint").isEmpty()
+    new = _changes(spark, (2, "B", 2), (3, "c", 2))
+    for rows in (new, _changes(spark, (1, "a", 1), (2, "b", 1)), new):
+        write_changes(rows, target, "same")
+    assert rows_of(current_rows(spark, target, ["site", "id"], ["day"]).drop("day")) == [
+        ("s", 1, "a"), ("s", 2, "B"), ("s", 3, "c")]
+
+
+def test_batches_are_stored_alone_and_folded(spark, scratch):
     target = os.path.join(scratch, "t")
-    a = spark.createDataFrame([("s", 1, "a"), ("s", 2, "b")], "site string, id bigint, v string")
-    b = spark.createDataFrame([("s", 2, "B"), ("s", 3, "c")], "site string, id bigint, v string")
-    merge_into(spark, target, a, ["site", "id"])
-    merge_into(spark, target, b, ["site", "id"])
-    merge_into(spark, target, b, ["site", "id"])
-    assert rows_of(read_current(spark, target)) == [("s", 1, "a"), ("s", 2, "B"), ("s", 3, "c")]
+    log = ChangeLog(target, ["site", "id"], fold=3)
+    folders = lambda: [f for f in os.listdir(target) if f.startswith("write=")]
+    # Numbers pass 99,999, where text order and number order part.
+    for k in range(99_990, 100_012):
+        log.add(_changes(spark, (k % 4, str(k), 0)), k)
+        assert len(folders()) <= 3 * len(log.levels) + 3
+    log.add(_changes(spark, (0, "late", 0)), 99_980)
+    got = current_rows(spark, target, ["site", "id"], ["written_in_batch"])
+    assert rows_of(got.select("id", "v")) == [(k % 4, str(k)) for k in range(100_008, 100_012)]
+    # A batch that comes again after a restart changes nothing.
+    ChangeLog(target, ["site", "id"]).add(_changes(spark, (1, "100009", 0)), 100_009)
+    assert rows_of(current_rows(spark, target, ["site", "id"], ["written_in_batch"])) == rows_of(got)
 
 
 def test_database_append_doubles(spark, sf0001):

@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 
 from sitepulse import jobs
 from sitepulse.plans import activity
-from sitepulse.sinks.merge import read_current
 from sitepulse.sources import dump_xml
 from sitepulse.sources.tables import load
 from sitepulse.streaming import jobs as streams
@@ -103,7 +102,7 @@ def test_stream_delivers_updates_to_database(spark, sf001, scratch):
     url = j.local_database_url()
     jobs.stream_user_activity(spark, sf001, work=scratch, url=url, table="UPDATES")
     delivered = jdbc.read_jdbc(spark, url, "UPDATES")
-    owners = read_current(spark, os.path.join(scratch, "owners"))
+    owners = streams.current_groups(spark, os.path.join(scratch, "owners"), ["site", "owner_user_id"])
     assert delivered.select("site", "owner_user_id").distinct().count() == owners.count() > 0
 
 
@@ -129,7 +128,7 @@ def test_restart_comment_counts(spark, sf001, scratch):
                lambda s: streams.start_user_comment_counts(s, target, ckpt))
     sql = """SELECT site, user_id, count(DISTINCT id), max(creation_date) FROM comments
              WHERE user_id IS NOT NULL GROUP BY 1, 2"""
-    assert_same(read_current(spark, target), duck(sf001), sql)
+    assert_same(streams.current_groups(spark, target, ["site", "user_id"]), duck(sf001), sql)
 
 
 def test_restart_dedup_posts(spark, sf001, scratch):
@@ -161,6 +160,6 @@ def test_restart_posts_per_hour(spark, sf001, scratch):
     SELECT site, date_trunc('hour', c), count(*) FILTER (WHERE t = 1), count(*) FILTER (WHERE t = 2)
     FROM p GROUP BY 1, 2
     """
-    assert_same(read_current(spark, target).select("site", "hour_start", "questions", "answers"),
+    assert_same(streams.current_groups(spark, target, ["site", "hour_start"]),
                 duck(sf001), sql)
     assert spark.read.parquet(future).count() > 0
