@@ -23,6 +23,7 @@ from sitepulse.sinks import catalog, jdbc, messages
 from sitepulse.sources import archives, dump_xml
 from sitepulse.sources.tables import load
 from sitepulse.streaming import jobs as streams
+from sitepulse.streaming import received
 
 
 def _up(spark: SparkSession, root: str):
@@ -619,6 +620,23 @@ def stream_user_comment_counts(spark: SparkSession, root: str, work: str | None
         "site", "user_id", "comments", "last_comment_at")
 
 
+def load_activity_messages(spark: SparkSession, root: str, work: str | None = None, url: str | None = None,
+                           table: str = "USERS", user: str | None = None, password: str | None = None,
+                           driver: str | None = None) -> DataFrame:
+    """Users as the newest valid activity message of each describes them, kept current by a stream.
+
+    The users are also merged into a database table: by default an in-process
+    one if Spark runs in one process, else only where ``url`` names one.
+    """
+    work = work or run_folder(spark, "activity_messages")
+    if url is None and spark.sparkContext._jsc.sc().isLocal():
+        url = local_database_url()
+    streams.wait(received.start_activity_messages(
+        _stream(spark, root, "activity_messages"), f"{work}/users", f"{work}/quarantine", f"{work}/checkpoint", url, table,
+        user=user, password=password, driver=driver))
+    return received.received_users(spark, f"{work}/users")
+
+
 # ------------------------------------------------- graphs, similarity, models
 
 def reply_graph_components(spark: SparkSession, root: str, dump=None) -> DataFrame:

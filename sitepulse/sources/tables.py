@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 # The dump tables and the columns every job may need from them.
 TABLES = ("sites", "users", "posts", "comments", "votes", "dump_lines",
-          "listing_pages", "archive_members", "staging_log", "vote_lines")
+          "listing_pages", "archive_members", "staging_log", "vote_lines",
+          "activity_messages", "folder_lines", "monthly_users", "monthly_posts")
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:

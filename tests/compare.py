@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ("sites", "users", "posts", "comments", "votes", "dump_lines",
-          "listing_pages", "archive_members", "staging_log", "vote_lines")
+          "listing_pages", "archive_members", "staging_log", "vote_lines",
+          "activity_messages", "folder_lines", "monthly_users", "monthly_posts")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
