@@ -20,7 +20,7 @@ from sitepulse.plans import (activity, analytics, community, landing, prediction
                              similarity, snapshots, staging, tags)
 from sitepulse.session import run_folder
 from sitepulse.sinks import catalog, jdbc, messages
-from sitepulse.sources import archives, dump_xml
+from sitepulse.sources import archives, dump_xml, site_folders
 from sitepulse.sources.tables import load
 from sitepulse.streaming import jobs as streams
 from sitepulse.streaming import received
@@ -411,6 +411,12 @@ def landed_dump_user_activity(spark: SparkSession, root: str, url: str | None =
     return jdbc.read_jdbc(spark, url, table, result.schema, user, password, driver)
 
 
+def load_site_folders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write a typed table for each kind of XML file in landed site folders; return the columns found."""
+    records = site_folders.records_in_lines(load(spark, root, "folder_lines"))
+    return site_folders.load_site_folders(records, out or run_folder(spark, "site_folders"))
+
+
 # ----------------------------------------------------------------- staging
 
 def listing_links(spark: SparkSession, root: str) -> DataFrame:
