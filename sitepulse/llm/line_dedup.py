@@ -59,11 +59,12 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     stay = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.col("gone"))
     kept = F.when(F.col("gone").isNull(), F.coalesce(F.col("doc.text"), F.lit(""))).otherwise(
         F.array_join(F.transform(stay, lambda i: F.get("parts", i)), "\n"))
-    return joined.select(
+    # Documents keep their columns in a struct up to here, so these may have any names.
+    done = joined.select("doc", kept.alias("kept"), F.size("parts").cast("long").alias("size"),
+                         F.coalesce(F.array_size("gone"), F.lit(0)).cast("long").alias("less"))
+    return done.select(
         *[F.col("doc").getField(c).alias(c) for c in docs.columns if c not in ("text", "n_lines", "n_dropped")],
-        kept.alias("text"),
-        F.size("parts").cast("long").alias("n_lines"),
-        (F.size("parts") - F.coalesce(F.size(stay), F.size("parts"))).cast("long").alias("n_dropped"))
+        F.col("kept").alias("text"), F.col("size").alias("n_lines"), F.col("less").alias("n_dropped"))
 
 
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,6 +32,15 @@ def test_shared_lines_go_from_all_but_the_last_holder(make):
     assert (got[11]["text"], got[11]["n_lines"]) == ("", 1)
 
 
+def test_dropped_lines_are_counted_without_ansi_mode(spark, make):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert [r["n_dropped"] for r in drop_shared_lines(make([(1, "a", "one\ntwo")])).collect()] == [0]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_quality_counts_match_plain_python(make, odd_rows):
     rows = [*odd_rows, (50, "a", "a b c a b c a b\n#$x\n#$x\n  \n"), (51, "a", "Der " * 60)]
     got = judge(make(rows)).collect()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.conftest import prose
 
@@ -28,3 +30,14 @@ def test_mix_keeps_documents_without_id(spark, make, scratch):
     rows = [(None, "a", prose(1, 40)), (None, "a", prose(2, 50)), (3, "a", prose(3, 60))]
     got = corpus_pipeline.mix(spark, make(rows), scratch).collect()
     assert sorted((r["text"], r["size"], r["taken"]) for r in got) == sorted((t, n, n) for (*_, t), n in zip(rows, (40, 50, 60)))
+
+
+def test_stages_bear_any_further_columns(spark, make, scratch):
+    # Named like the columns that stages add for themselves.
+    extra = ["text_hash", "of", "slot", "key", "row", "keys", "line", "parts", "gone", "keeper", "n", "component_id",
+             "share", "run", "source_no", "begin", "node", "doc", "contaminated", "words"]
+    docs = make([(i, "a", prose(i, 60)) for i in range(5)]).withColumns({c: F.lit("x") for c in extra})
+    spark.createDataFrame([(1, prose(9, 40))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        docs = stage(spark, docs, scratch)
+        assert docs.count() == 5 and set(extra) < set(docs.columns)
