@@ -47,11 +47,14 @@ def benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the mix takes, with the words taken of each and the slot it first appears in."""
-    taken = mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("of"), "text_hash").agg(
+    taken = mix_sources(docs).where("taken > 0").groupBy("doc_id", "text_hash").agg(
         F.max("size").alias("size"), F.max("taken").alias("taken"), F.min("first_slot").alias("first_slot"))
-    rest = ["doc_id", *(c for c in docs.columns if c not in ("doc_id", "size", "taken", "first_slot"))]
-    same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("text_hash"))
-    return docs.select(*rest).join(taken, same).select(*rest, "size", "taken", "first_slot")
+    # Documents travel as structs, so their columns may have any names.
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("doc.text") == F.col("text_hash"))
+    rest = [c for c in docs.columns if c not in ("size", "taken", "first_slot")]
+    return whole.join(taken, same).select(
+        *[F.col("doc").getField(c).alias(c) for c in rest], "size", "taken", "first_slot")
 
 
 STAGES = [

@@ -140,7 +140,7 @@ def load_site_folders(records: DataFrame, target: str) -> DataFrame:
     canonical = F.coalesce(*[F.when(kind == k, _typed(value, k).cast("string")) for k in TYPES],
                            F.when(kind == "string", value))
     values = rows.select("table_name", F.explode("held").alias("column_name", "value")).join(
-        columns, ["table_name", "column_name"]).groupBy("table_name", "column_name", "column_type", canonical.alias("value")).agg(
-        F.count("value").alias("n"))
+        columns, ["table_name", "column_name"]).groupBy("table_name", "column_name", "column_type", canonical.alias("typed")).count()
     return values.groupBy("table_name", "column_name", "column_type").agg(
-        F.sum("n").alias("filled"), F.count("value").alias("distinct_values"))
+        F.coalesce(F.sum(F.when(F.col("typed").isNotNull(), F.col("count"))), F.lit(0)).alias("filled"),
+        F.count("typed").alias("distinct_values"))
