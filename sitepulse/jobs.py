@@ -23,7 +23,7 @@ from sitepulse.sinks import catalog, jdbc, messages
 from sitepulse.sources import archives, dump_xml, site_folders
 from sitepulse.sources.tables import load
 from sitepulse.streaming import jobs as streams
-from sitepulse.streaming import received
+from sitepulse.streaming import live, received
 
 
 def _up(spark: SparkSession, root: str):
@@ -575,16 +575,24 @@ def stream_user_activity(spark: SparkSession, root: str, work: str | None = None
 
 
 def stream_recent_activity_live(spark: SparkSession, root: str, work: str | None = None,
-                                days: int = 120) -> DataFrame:
+                                days: int = 120, now=None) -> DataFrame:
     """Activity whose recent window moves with the clock, over streamed posts."""
     from sitepulse.sources import tables
 
     work = work or run_folder(spark, "stream_live")
     dump, _ = _newest_dump_and_end(spark, root)
-    q = streams.start_owned_posts(_stream(spark, root, "posts"), f"{work}/posts", f"{work}/checkpoint", dump)
-    streams.wait(q)
-    users, posts = _up(spark, root)
-    return streams.live_activity(spark, tables.dump_users(users, posts), f"{work}/posts", days)
+    streams.wait(live.start_owner_days(_stream(spark, root, "posts"), work, f"{work}/checkpoint", dump))
+    return live.live_activity(spark, tables.dump_users(*_up(spark, root)), work, days, now)
+
+
+def stream_active_users(spark: SparkSession, root: str, work: str | None = None, days: int = 120) -> DataFrame:
+    """Users active, newly active and lapsed per site and day, over streamed posts."""
+    from sitepulse.sources import tables
+
+    work = work or run_folder(spark, "stream_active")
+    dump, _ = _newest_dump_and_end(spark, root)
+    streams.wait(live.start_owner_days(_stream(spark, root, "posts"), work, f"{work}/checkpoint", dump))
+    return live.active_users_by_day(live.owner_days(spark, work), tables.dump_users(*_up(spark, root)), F.lit(dump), days)
 
 
 def stream_posts_per_site_hour(spark: SparkSession, root: str, work: str | None = None,

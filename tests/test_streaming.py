@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from sitepulse import jobs
 from sitepulse.plans import activity
-from sitepulse.sources import dump_xml
+from sitepulse.sources import dump_xml, tables
 from sitepulse.sources.tables import load
 from sitepulse.streaming import jobs as streams
+from sitepulse.streaming import live
 from tests.compare import assert_same, duck, rows_of
 
 
@@ -88,11 +91,29 @@ def test_stream_landed_posts_equals_batch(spark, sf001, scratch):
         dump_xml.quarantine(lines.where(lines.file_path.endswith("/Posts.xml"))))
 
 
-def test_stream_live_activity_runs(spark, sf001, scratch):
-    got = jobs.stream_recent_activity_live(spark, sf001, work=scratch)
-    batch = jobs.user_activity(spark, sf001)
-    assert got.count() == batch.count()
-    assert rows_of(got.select("site", "id", activity.TOTAL)) == rows_of(batch.select("site", "id", activity.TOTAL))
+def test_live_activity_ages_without_new_posts(spark, sf001, scratch):
+    jobs.stream_recent_activity_live(spark, sf001, work=scratch)
+    users, posts = load(spark, sf001, "users"), load(spark, sf001, "posts")
+    counts = []
+    for now in ("2024-06-30 00:00:00", "2024-07-01 13:45:10", "2024-09-15 06:00:00", "2031-01-01 00:00:00"):
+        got = live.live_activity(spark, tables.dump_users(users, posts), scratch, now=now)
+        assert rows_of(got) == rows_of(activity.user_activity(users, posts, as_of=now))
+        counts.append(got.agg({activity.recent_column(120): "sum"}).first()[0])
+    assert counts == sorted(counts, reverse=True) and counts[0] > counts[2] > counts[3] == 0
+
+
+def test_active_users_equal_a_count_day_by_day(spark, sf0001, scratch):
+    assert_same(jobs.stream_active_users(spark, sf0001, work=scratch), duck(sf0001), live.ACTIVE_USERS_SQL)
+
+
+def test_a_post_at_midnight_leaves_the_window_a_day_sooner(spark):
+    day = dt.date(2024, 1, 1)
+    owned = spark.createDataFrame([("s", 1, day, True), ("s", 2, day, False), ("s", 2, dt.date(2024, 1, 4), False), ("s", 3, day, False)],
+                                  "site string, owner_user_id bigint, day date, at_midnight boolean")
+    users = spark.createDataFrame([("s", 1), ("s", 2)], "site string, id bigint")
+    got = live.active_users_by_day(owned, users, F.lit(dt.date(2024, 1, 8)), 3).orderBy("day").collect()
+    assert [(r["active"], r["joined"], r["lapsed"]) for r in got] == [
+        (2, 2, 0), (2, 0, 0), (1, 0, 1), (1, 0, 0), (1, 0, 0), (1, 0, 0), (0, 0, 1), (0, 0, 0)]
 
 
 def test_stream_delivers_updates_to_database(spark, sf001, scratch):
