@@ -35,6 +35,11 @@ def local_database_url(name: str | None = None) -> str:
     return f"jdbc:derby:memory:{name or 'sitepulse_' + uuid.uuid4().hex[:10]};create=true"
 
 
+def _trial_database(spark: SparkSession) -> str | None:
+    """An in-process database if Spark runs in one process; executors elsewhere wouldn't share it."""
+    return local_database_url() if spark.sparkContext._jsc.sc().isLocal() else None
+
+
 # ---------------------------------------------------------------- flagship
 
 def user_activity(spark: SparkSession, root: str, dump=None, as_of=None, days: int = 120,
@@ -526,6 +531,28 @@ def dump_changes(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.dump_changes(load(spark, root, "posts"))
 
 
+def user_activity_changes(spark: SparkSession, root: str, days: int = 120, url: str | None = None,
+                          table: str = "USER_ACTIVITY_CHANGES", servers: str | None = None,
+                          topic: str = messages.DEFAULT_TOPIC, user: str | None = None,
+                          password: str | None = None, driver: str | None = None) -> DataFrame:
+    """Users whose activity row each full monthly dump adds, changes or removes.
+
+    The changes are merged into a database table, by default an in-process one
+    if Spark runs in one process, where a rerun changes nothing. With
+    ``servers`` they are also published to ``topic``.
+    """
+    changes = snapshots.user_activity_changes(load(spark, root, "monthly_users"), load(spark, root, "monthly_posts"), days)
+    changes = changes.select("dump_date", "site", "id", "change", "reputation", "creation_date", "display_name",
+                             *changes.columns[-3:])
+    url = url or _trial_database(spark)
+    if url:
+        jdbc.merge_jdbc(changes, url, table, ["dump_date", "site", "id"], ["dump_date"], "site VARCHAR(255)",
+                        user, password, driver)
+    if servers:
+        messages.publish(activity.user_activity_messages(changes), servers, topic)
+    return changes
+
+
 def load_comments_votes(spark: SparkSession, root: str, url: str | None = None,
                         user: str | None = None, password: str | None = None,
                         driver: str | None = None, mode: str = "append") -> DataFrame:
@@ -643,8 +670,7 @@ def load_activity_messages(spark: SparkSession, root: str, work: str | None = No
     one if Spark runs in one process, else only where ``url`` names one.
     """
     work = work or run_folder(spark, "activity_messages")
-    if url is None and spark.sparkContext._jsc.sc().isLocal():
-        url = local_database_url()
+    url = url or _trial_database(spark)
     streams.wait(received.start_activity_messages(
         _stream(spark, root, "activity_messages"), f"{work}/users", f"{work}/quarantine", f"{work}/checkpoint", url, table,
         user=user, password=password, driver=driver))
@@ -684,6 +710,14 @@ def answer_acceptance_prediction(spark: SparkSession, root: str, model_dir: str
     return prediction.answer_acceptance_prediction(spark, users, posts, model_dir, dump)
 
 
+def user_return_prediction(spark: SparkSession, root: str, model_dir: str | None = None,
+                           dump=None, days: int = 120) -> DataFrame:
+    """Probability that each held-out user posts again; model and test AUC saved."""
+    users, posts = _up(spark, root)
+    return prediction.user_return_prediction(spark, users, posts, load(spark, root, "comments"),
+                                             model_dir or run_folder(spark, "return_model"), dump, days)
+
+
 def archive_to_database(spark: SparkSession, root: str, dest: str | None = None,
                         url: str | None = None, table: str = "USER_ACTIVITY",
                         connections: int = 16, timeout: float = 30.0, user: str | None = None,

@@ -1,4 +1,4 @@
-"""Predictive scores with Spark ML: question closing and answer acceptance.
+"""Predictive scores with Spark ML: question closing, answer acceptance, returning users.
 
 Features are built with DataFrame expressions from the example's own row
 and its owner's user row (one join on ``(site, owner)``, users reduced to the
@@ -13,7 +13,7 @@ import json
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,9 @@ HOLDOUT_MODULUS = 5
 
 
 def _owner_features(users: DataFrame, d) -> DataFrame:
-    u = tables.distinct_rows(tables.in_dump(users, d), ["site", "id"],
+    # Keyed on the dump date as well, users are shuffled anew for the join,
+    # which lets Spark split the posts of an owner who has very many.
+    u = tables.distinct_rows(tables.in_dump(users, d), ["site", "id", "dump_date"],
                              ["reputation", "creation_date", "up_votes", "down_votes", "views"])
     return u.select("site", F.col("id").alias("owner_user_id"),
                     F.log1p(F.greatest(F.col("reputation"), F.lit(0))).alias("owner_rep"),
@@ -39,13 +41,20 @@ def _owner_features(users: DataFrame, d) -> DataFrame:
 
 def _fit_and_score(spark: SparkSession, examples: DataFrame, features: list[str], label: str,
                    out_col: str, model_dir: str, key: list[str]) -> DataFrame:
+    """Train on all examples but the held-out ones and score those.
+
+    The site is a category of the model itself, so the saved pipeline scores
+    new rows of ``features`` and ``site`` without further tables.
+    """
     examples = cut_lineage(examples.na.fill(0.0, subset=features))
     test = F.col("id") % HOLDOUT_MODULUS == 0
-    assembler = VectorAssembler(inputCols=features, outputCol="raw_features", handleInvalid="keep")
+    site = StringIndexer(inputCol="site", outputCol="site_no", handleInvalid="keep", stringOrderType="alphabetAsc")
+    site_flags = OneHotEncoder(inputCol="site_no", outputCol="site_flags", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[*features, "site_flags"], outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
     classifier = LogisticRegression(labelCol=label, featuresCol="features", maxIter=100,
                                     regParam=0.01, elasticNetParam=0.0)
-    model = Pipeline(stages=[assembler, scaler, classifier]).fit(examples.where(~test))
+    model = Pipeline(stages=[site, site_flags, assembler, scaler, classifier]).fit(examples.where(~test))
     model.write().overwrite().save(f"{model_dir}/model")
     scored = model.transform(examples.where(test))
     auc = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction",
@@ -77,10 +86,6 @@ def close_prediction(spark: SparkSession, users: DataFrame, posts: DataFrame, mo
         F.log1p(F.length(text)).alias("body_len"),
         F.log1p(F.greatest(F.datediff(F.to_date("creation_date"), F.to_date("owner_since")),
                            F.lit(0))).alias("owner_age"))
-    # The site's share of closed questions, learnt from training questions only.
-    train = F.col("id") % HOLDOUT_MODULUS != 0
-    prior = ex.where(train).groupBy("site").agg(F.avg("label").alias("site_rate"))
-    ex = ex.join(prior, "site", "left")
     features = [c for c in ex.columns if c not in ("site", "id", "label")]
     return _fit_and_score(spark, ex, features, "label", "p_closed", model_dir, ["site", "id"])
 
@@ -116,3 +121,37 @@ def answer_acceptance_prediction(spark: SparkSession, users: DataFrame, posts: D
                   "owner_rep", "owner_views", "owner_up", "owner_down"))
     features = [c for c in ex.columns if c not in ("site", "id", "label")]
     return _fit_and_score(spark, ex, features, "label", "p_accepted", model_dir, ["site", "id"])
+
+
+def _habits(events: DataFrame, user: str, at, name: str) -> DataFrame:
+    """How often and how lately each user did something before ``at``."""
+    age = F.timestamp_diff("DAY", "creation_date", at)
+    return events.where((F.col("creation_date") <= at) & F.col(user).isNotNull()).groupBy(
+        "site", F.col(user).alias("id")).agg(
+        F.log1p(F.count("*")).alias(f"{name}_all"),
+        *[F.log1p(F.count_if(age < n)).alias(f"{name}_{n}") for n in (30, 90, 180, 365)],
+        F.exp(-F.min(age) / 120).alias(f"{name}_fresh"),
+        F.log1p(F.count_distinct(F.date_trunc("month", F.col("creation_date").cast("timestamp")))).alias(f"{name}_months"))
+
+
+def user_return_prediction(spark: SparkSession, users: DataFrame, posts: DataFrame, comments: DataFrame,
+                           model_dir: str, dump=None, days: int = 120) -> DataFrame:
+    """Probability that each held-out user posts within ``days``, from what was known before.
+
+    The look back ends ``days`` before the end of the dump, so that the dump
+    itself tells who came back. Events are summed up per user before any join.
+    """
+    d = tables.dump_value(dump, posts)
+    at = tables.dump_end(d) - F.make_dt_interval(F.lit(days))
+    owned = tables.distinct_rows(tables.in_dump(posts, d).where(F.col("owner_user_id").isNotNull()), ["site", "id"],
+                                 ["owner_user_id", "creation_date"])
+    said = tables.distinct_rows(comments, ["site", "id"], ["user_id", "creation_date"])
+    came_back = owned.where(F.col("creation_date") > at).select("site", F.col("owner_user_id").alias("id")).distinct()
+    ex = (tables.distinct_rows(tables.in_dump(users, d), ["site", "id"], ["creation_date"])
+          .where(F.col("creation_date") <= at)
+          .select("site", "id", F.log1p(F.timestamp_diff("DAY", "creation_date", at)).alias("member_for"))
+          .join(_habits(owned, "owner_user_id", at, "posts"), ["site", "id"], "left")
+          .join(_habits(said, "user_id", at, "comments"), ["site", "id"], "left")
+          .join(came_back.withColumn("label", F.lit(1.0)), ["site", "id"], "left").na.fill(0.0, ["label"]))
+    features = [c for c in ex.columns if c not in ("site", "id", "label")]
+    return _fit_and_score(spark, ex, features, "label", "p_posts", model_dir, ["site", "id"])

@@ -75,6 +75,35 @@ def user_activity_by_dump(users: DataFrame, posts: DataFrame, days: int = 120) -
                       F.coalesce("recent", F.lit(0)).cast("bigint").alias(recent_column(days)))
 
 
+def user_activity_changes(users: DataFrame, posts: DataFrame, days: int = 120) -> DataFrame:
+    """What each full dump changes in the activity report: users that are new, changed or gone.
+
+    All dumps are reported in one pass, and each user's rows are compared in
+    order of time. ``dump_date`` and ``change`` come with the users' columns
+    and metrics as of that dump, null if they are gone; applied in order, the
+    changes give the report of each dump.
+    """
+    report = user_activity_by_dump(users, posts, days)
+    compared = [c for c in report.columns if c not in ("dump_date", "site", "id")]
+    order = Window.orderBy("dump_date")
+    # One row for each dump.
+    dumps = users.select("dump_date").distinct().select(
+        "dump_date", F.row_number().over(order).alias("place"), F.lead("dump_date").over(order).alias("next_dump"))
+    user = Window.partitionBy("site", "id").orderBy("dump_date")
+    state = report.join(F.broadcast(dumps), "dump_date").withColumn("now", F.struct(*compared)).withColumns({
+        "was": F.when(F.lag("place").over(user) == F.col("place") - 1, F.lag("now").over(user)),
+        "stays": F.coalesce(F.lead("place").over(user) == F.col("place") + 1, F.lit(False))})
+    kind = F.when(F.col("was").isNull(), "new").when(F.col("was") != F.col("now"), "changed")
+    empty = F.lit(None).cast(state.schema["now"].dataType)
+    change = lambda when, dump, name, values: F.when(when, F.struct(
+        dump.alias("dump_date"), name.alias("change"), values.alias("values")))
+    return state.select("site", "id", F.explode(F.array(
+        change(kind.isNotNull(), F.col("dump_date"), kind, F.col("now")),
+        change(~F.col("stays") & F.col("next_dump").isNotNull(), F.col("next_dump"), F.lit("gone"), empty),
+    )).alias("step")).where("step is not null").select(
+        "step.dump_date", "site", "id", "step.change", *[F.col("step.values")[c].alias(c) for c in compared])
+
+
 def _state(posts: DataFrame) -> DataFrame:
     """A digest of all columns but the dump date, so that whole posts needn't be shuffled."""
     compared = [c for c in posts.columns if c not in ("site", "id", "dump_date")]
@@ -119,6 +148,22 @@ SELECT u.*, coalesce(m.total, 0), m.last_at, coalesce(m.recent, 0)
 FROM u LEFT JOIN m ON u.dump_date = m.dump_date AND u.site = m.site AND u.id = m.id
 """
 
+# Over the tables of full monthly dumps.
+USER_ACTIVITY_CHANGES_SQL = """
+WITH a AS (""" + USER_ACTIVITY_BY_DUMP_SQL.replace("FROM posts", "FROM monthly_posts").replace(
+    "FROM users", "FROM monthly_users").replace(
+    "coalesce(m.total, 0), m.last_at, coalesce(m.recent, 0)",
+    "coalesce(m.total, 0) AS total, m.last_at, coalesce(m.recent, 0) AS recent") + """),
+d AS (SELECT dump_date, lag(dump_date) OVER (ORDER BY dump_date) AS prev FROM (SELECT DISTINCT dump_date FROM monthly_users)),
+b AS (SELECT a.* EXCLUDE (dump_date), d.dump_date FROM a JOIN d ON a.dump_date = d.prev)
+SELECT coalesce(a.dump_date, b.dump_date), coalesce(a.site, b.site), coalesce(a.id, b.id),
+       CASE WHEN b.id IS NULL THEN 'new' WHEN a.id IS NULL THEN 'gone' ELSE 'changed' END,
+       a.reputation, a.creation_date, a.display_name, a.total, a.last_at, a.recent
+FROM a FULL JOIN b ON a.dump_date = b.dump_date AND a.site = b.site AND a.id = b.id
+WHERE a.id IS NULL OR b.id IS NULL OR (a.reputation, a.creation_date, a.display_name, a.total, a.last_at, a.recent)
+      IS DISTINCT FROM (b.reputation, b.creation_date, b.display_name, b.total, b.last_at, b.recent)
+"""
+
 DUMP_CHANGES_SQL = """
 WITH r AS (SELECT DISTINCT * FROM posts),
 s AS (SELECT dump_date, site, id, to_json({'a': post_type_id, 'b': parent_id, 'c': accepted_answer_id,

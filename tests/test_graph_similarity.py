@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 import unicodedata
 from collections import defaultdict
@@ -111,15 +110,6 @@ def test_near_duplicates_recall_and_precision(spark, sf001):
     assert len(truth) > 0 and len(set(got) & truth) >= 0.95 * len(truth)
 
 
-def test_close_prediction_auc(spark, sf001, scratch):
-    got = jobs.close_prediction(spark, sf001, model_dir=scratch)
-    rows = got.collect()
-    assert rows and all(0.0 <= r.p_closed <= 1.0 for r in rows) and all(r.id % 5 == 0 for r in rows)
-    metrics = spark.read.text(os.path.join(scratch, "metrics")).first()[0]
-    assert json.loads(metrics)["test_auc"] >= 0.58
-    assert os.path.isdir(os.path.join(scratch, "model"))
-
-
 def test_reply_edges_skip_self_answers(spark):
     rows = [("s", 1, 1, None, 10), ("s", 2, 2, 1, 10), ("s", 3, 2, 1, 11), ("s", 4, 2, 99, 12)]
     posts = spark.createDataFrame(

@@ -7,6 +7,7 @@ import os
 from sitepulse import jobs
 from sitepulse.plans import activity, snapshots
 from sitepulse.sinks.changes import ChangeLog, current_rows, write_changes
+from sitepulse.sinks.jdbc import read_jdbc
 from sitepulse.sources.tables import load
 from tests.compare import assert_same, duck, rows_of
 
@@ -141,3 +142,24 @@ def test_upsert_matches_sql(spark, sf001, scratch):
 
 def test_loader_counts_match_sql(spark, sf0001):
     assert_same(jobs.load_comments_votes(spark, sf0001), duck(sf0001), jobs.LOAD_COMMENTS_VOTES_SQL)
+
+
+def test_user_activity_changes(spark, sf001, odd):
+    for root in (sf001, odd):
+        assert_same(jobs.user_activity_changes(spark, root), duck(root), snapshots.USER_ACTIVITY_CHANGES_SQL)
+
+
+def test_changes_in_order_give_each_report(spark, sf0001):
+    users, posts = load(spark, sf0001, "monthly_users"), load(spark, sf0001, "monthly_posts")
+    url, held = jobs.local_database_url(), {}
+    changes = jobs.user_activity_changes(spark, sf0001, url=url, table="CHANGES")
+    again = jobs.user_activity_changes(spark, sf0001, url=url, table="CHANGES")
+    assert rows_of(read_jdbc(spark, url, "CHANGES", changes.schema)) == rows_of(again)
+    report = snapshots.user_activity_by_dump(users, posts)
+    columns = [c for c in report.columns if c != "dump_date"]
+    for dump in snapshots.dump_dates(users):
+        for r in changes.where(changes.dump_date == dump).collect():
+            held.pop((r["site"], r["id"]), None)
+            if r["change"] != "gone":
+                held[r["site"], r["id"]] = tuple(r[c] for c in columns)
+        assert set(held.values()) == {tuple(r) for r in report.where(report.dump_date == dump).select(*columns).collect()}
