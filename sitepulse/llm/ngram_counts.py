@@ -26,12 +26,20 @@ _ONE = np.uint64(1)
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Integers as planes of bytes, which compress well if most values are small."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Integers as planes of bytes, as many as the largest needs, after the number of planes.
+
+    Small values so take little room, and less still when compressed.
+    """
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
+    return bytes([width]) + np.ascontiguousarray(planes).tobytes()
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :len(planes)] = planes.T
+    return out.view("<u8").ravel()
 
 
 def token_keys(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
