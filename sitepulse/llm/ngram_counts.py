@@ -23,6 +23,8 @@ BLOCK_CHARS = 5_000_000
 # Stands for the end of a text; also what the first word of a text follows.
 END = np.uint64(0x9E3779B97F4A7C15)
 _ONE = np.uint64(1)
+# Pairs are told apart by 55 bits, which saves a byte for each pair that is shuffled.
+_PAIR = ~np.uint64(0x1FF)
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -51,7 +53,7 @@ def token_keys(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
     words = [np.r_[h, END] for h in hash_texts(texts, VISIBLE)]
     tokens = np.concatenate(words) if words else np.zeros(0, np.uint64)
     before = np.r_[END, tokens[:-1]]
-    return tokens | _ONE, mixed(before * np.uint64(3) + tokens) & ~_ONE, np.array([len(w) for w in words], np.int64)
+    return tokens | _ONE, mixed(before * np.uint64(3) + tokens) & _PAIR, np.array([len(w) for w in words], np.int64)
 
 
 def _ask(ranges: int):
