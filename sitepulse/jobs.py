@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sitepulse.operators import aggregates, approx, joins
 from sitepulse.operators import posts as post_ops
 from sitepulse.plans import (activity, analytics, community, landing, prediction, quality,
-                             similarity, snapshots, staging, tags)
+                             routing, similarity, snapshots, staging, tags)
 from sitepulse.session import run_folder
 from sitepulse.sinks import catalog, jdbc, messages
 from sitepulse.sources import archives, dump_xml, site_folders
@@ -307,6 +307,12 @@ def tag_experts(spark: SparkSession, root: str, dump=None, k: int = 10) -> DataF
     return tags.tag_experts(load(spark, root, "posts"), dump, k)
 
 
+def ask_active_experts(spark: SparkSession, root: str, dump=None, days: int = 120, k: int = 5) -> DataFrame:
+    """Recently active users to ask about each unanswered question."""
+    users, posts = _up(spark, root)
+    return routing.ask_active_experts(users, posts, dump, days, k)
+
+
 def closed_question_rate(spark: SparkSession, root: str, dump=None) -> DataFrame:
     """Closed share of questions per site and tag."""
     return tags.closed_question_rate(load(spark, root, "posts"), dump)
@@ -449,6 +455,11 @@ def new_archives(spark: SparkSession, root: str) -> DataFrame:
     return staging.new_archives(load(spark, root, "listing_pages"), load(spark, root, "staging_log"))
 
 
+def archive_sizes_by_site(spark: SparkSession, root: str) -> DataFrame:
+    """Listed archive sizes and staging progress per site."""
+    return staging.archive_sizes_by_site(load(spark, root, "listing_pages"), load(spark, root, "staging_log"))
+
+
 def staging_status(spark: SparkSession, root: str) -> DataFrame:
     """Outcome of past staging attempts per archive."""
     return staging.staging_status(load(spark, root, "staging_log"))

@@ -60,12 +60,8 @@ def top_tags_per_year(posts: DataFrame, dump=None, k: int = 5) -> DataFrame:
     return ranked.select("site", "year", F.col("rank").cast("int"), "tag", "questions")
 
 
-def tag_experts(posts: DataFrame, dump=None, k: int = 10) -> DataFrame:
-    """The k owners per site and tag whose answers earned the highest total score.
-
-    An answer counts for each tag of its question. Ties go to more answers,
-    then to the smaller user id.
-    """
+def tag_scores(posts: DataFrame, dump=None) -> DataFrame:
+    """Answers and their total score per site, tag and owner; an answer counts for each tag of its question."""
     d = tables.dump_value(dump, posts)
     answers = tables.distinct_rows(
         tables.in_dump(posts, d).where((F.col("post_type_id") == 2) & F.col("owner_user_id").isNotNull()),
@@ -74,8 +70,16 @@ def tag_experts(posts: DataFrame, dump=None, k: int = 10) -> DataFrame:
     per_question = answers.groupBy("site", "parent_id", "owner_user_id").agg(
         F.count("*").alias("answers"), F.sum("score").alias("total_score"))
     topics = question_tags(posts, d).withColumnRenamed("id", "parent_id")
-    totals = per_question.join(topics, ["site", "parent_id"]).groupBy("site", "tag", "owner_user_id").agg(
+    return per_question.join(topics, ["site", "parent_id"]).groupBy("site", "tag", "owner_user_id").agg(
         F.sum("answers").alias("answers"), F.sum("total_score").alias("total_score"))
+
+
+def tag_experts(posts: DataFrame, dump=None, k: int = 10) -> DataFrame:
+    """The k owners per site and tag whose answers earned the highest total score.
+
+    Ties go to more answers, then to the smaller user id.
+    """
+    totals = tag_scores(posts, dump)
     w = Window.partitionBy("site", "tag").orderBy(F.desc("total_score"), F.desc("answers"), "owner_user_id")
     return (totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("site", "tag", "rank", "owner_user_id", "answers", "total_score"))
