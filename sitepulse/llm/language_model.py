@@ -109,7 +109,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     equal scores. Without any text to learn from, scores are 0. An empty table
     gives no rows.
     """
-    counted = stored(count_ngrams(docs, learn), "ngram-counts")
+    counted = stored(count_ngrams(docs, learn), "ngram-counts", "zstd")
     size, n_words = counted.agg(F.sum(F.when(F.col("learn"), F.col("n_tokens"))), F.sum("new_words")).first()
     size, n_words = size or 0, n_words or 0
     # The tally has a row for each context range and pair of rounded estimates, however large the corpus.
