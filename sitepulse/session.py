@@ -70,14 +70,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/sitepulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df, name: str):
+def stored(df, name: str, compression: str = "snappy"):
     """Write ``df`` as Parquet to the shared work folder and read it back.
 
     What follows starts from those files, so it neither repeats the work
     before it nor loses it with an executor.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
