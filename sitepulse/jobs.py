@@ -470,13 +470,14 @@ def stage_sites(spark: SparkSession, root: str, dest: str | None = None, execute
     """Plan staging (wanted members of archives not yet staged) and run it.
 
     The run downloads each planned archive, extracts its members under one
-    folder per site and appends every attempt to a staging log next to them.
-    Returns the plan.
+    folder per site and appends every attempt to a staging log next to them,
+    which later runs into the same ``dest`` heed. Returns the plan.
     """
-    plan = staging.stage_plan(load(spark, root, "listing_pages"), load(spark, root, "staging_log"),
+    dest = dest or run_folder(spark, "staged")
+    plan = staging.stage_plan(load(spark, root, "listing_pages"),
+                              _attempts(spark, load(spark, root, "staging_log"), dest),
                               load(spark, root, "archive_members"))
     if execute:
-        dest = dest or run_folder(spark, "staged")
         staging.run_staging(spark, plan, dest, f"{dest}/_staging_log", connections, timeout)
     return plan
 
@@ -601,11 +602,13 @@ def stream_user_activity(spark: SparkSession, root: str, work: str | None = None
                          password: str | None = None, driver: str | None = None) -> DataFrame:
     """The activity report kept current by a checkpointed stream over arriving posts.
 
-    Each micro-batch's changed owners are also appended to a database table.
+    Each micro-batch's changed owners are also appended to a database table, by
+    default an in-process one if Spark runs in one process.
     """
     dump, as_of = _newest_dump_and_end(spark, root)
     work = work or run_folder(spark, "stream_user_activity")
-    deliver = streams.jdbc_delivery(url or local_database_url(), table, user=user, password=password, driver=driver)
+    url = url or _trial_database(spark)
+    deliver = streams.jdbc_delivery(url, table, user=user, password=password, driver=driver) if url else None
     q = streams.start_user_activity(_stream(spark, root, "posts"), dump, as_of,
                                     f"{work}/owners", f"{work}/checkpoint", days, deliver=deliver)
     streams.wait(q)
@@ -754,16 +757,24 @@ def staging_user_activity(spark: SparkSession, pages: DataFrame, staging_log: Da
     Staged members are read as landed lines from ``<dest>/<site>/*.xml``.
     ``as_of`` defaults to the time of the run.
     """
-    plan = staging.stage_plan(pages, staging_log, members)
+    plan = staging.stage_plan(pages, _attempts(spark, staging_log, dest), members)
     staging.run_staging(spark, plan, dest, f"{dest}/_staging_log", connections, timeout)
-    lines = dump_xml.read_landed_lines(spark, f"{dest}/*/*.xml") if _has_xml(spark, dest) else \
+    lines = dump_xml.read_landed_lines(spark, f"{dest}/*/*.xml") if _exists(spark, f"{dest}/*/*.xml") else \
         spark.createDataFrame([], "file_path string, line_no bigint, line string, site string")
     return landing.landed_user_activity(lines, F.localtimestamp() if as_of is None else as_of)
 
 
-def _has_xml(spark: SparkSession, dest: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{dest}/*/*.xml")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern)
+def _attempts(spark: SparkSession, staging_log: DataFrame, dest: str) -> DataFrame:
+    """The given staging log with the attempts that earlier runs into ``dest`` logged."""
+    own = f"{dest}/_staging_log"
+    if not _exists(spark, f"{own}/part-*"):
+        return staging_log
+    return staging_log.unionByName(spark.read.parquet(own).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in staging_log.schema]))
+
+
+def _exists(spark: SparkSession, pattern: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(path)
     return found is not None and len(found) > 0
