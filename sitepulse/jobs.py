@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from sitepulse.operators import aggregates, approx, joins
 from sitepulse.operators import posts as post_ops
 from sitepulse.plans import (activity, analytics, community, landing, prediction, quality,
-                             routing, similarity, snapshots, staging, tags)
+                             routing, similarity, snapshots, staging, stored_activity, tags)
 from sitepulse.session import run_folder
 from sitepulse.sinks import catalog, jdbc, messages
-from sitepulse.sources import archives, dump_xml, site_folders
+from sitepulse.sources import archives, dump_xml, site_folders, tables
 from sitepulse.sources.tables import load
 from sitepulse.streaming import jobs as streams
 from sitepulse.streaming import live, received
@@ -111,6 +111,24 @@ def user_activity_to_catalog(spark: SparkSession, root: str, database: str = "si
     return spark.table(name)
 
 
+def user_activity_from_counts(spark: SparkSession, root: str, database: str = "sitepulse",
+                              prefix: str | None = None, location: str | None = None, dump=None,
+                              until=None, days: int = 120, buckets: int | None = None) -> DataFrame:
+    """The activity report from daily counts that are stored once and serve any window.
+
+    A dump that the tables ``<prefix>_users`` and ``<prefix>_days`` of
+    ``database`` don't hold yet is counted first. Name a ``prefix`` to keep
+    the tables between runs.
+    """
+    users, posts = _up(spark, root)
+    catalog.ensure_database(spark, database, location or run_folder(spark, "catalog"))
+    name = f"{database}.{prefix or 'activity_' + uuid.uuid4().hex[:8]}"
+    wanted = dump or posts.agg(F.max("dump_date")).first()[0]
+    if not stored_activity.holds(spark, name, wanted):
+        stored_activity.store(users, posts, name, wanted, buckets)
+    return stored_activity.report(spark, name, wanted, until, days)
+
+
 def user_activity_messages(spark: SparkSession, root: str, dump=None, as_of=None, days: int = 120,
                            servers: str | None = None, topic: str = messages.DEFAULT_TOPIC) -> DataFrame:
     """The flagship as key/value records, published to ``topic`` if ``servers`` are given."""
@@ -618,8 +636,6 @@ def stream_user_activity(spark: SparkSession, root: str, work: str | None = None
 def stream_recent_activity_live(spark: SparkSession, root: str, work: str | None = None,
                                 days: int = 120, now=None) -> DataFrame:
     """Activity whose recent window moves with the clock, over streamed posts."""
-    from sitepulse.sources import tables
-
     work = work or run_folder(spark, "stream_live")
     dump, _ = _newest_dump_and_end(spark, root)
     streams.wait(live.start_owner_days(_stream(spark, root, "posts"), work, f"{work}/checkpoint", dump))
@@ -628,8 +644,6 @@ def stream_recent_activity_live(spark: SparkSession, root: str, work: str | None
 
 def stream_active_users(spark: SparkSession, root: str, work: str | None = None, days: int = 120) -> DataFrame:
     """Users active, newly active and lapsed per site and day, over streamed posts."""
-    from sitepulse.sources import tables
-
     work = work or run_folder(spark, "stream_active")
     dump, _ = _newest_dump_and_end(spark, root)
     streams.wait(live.start_owner_days(_stream(spark, root, "posts"), work, f"{work}/checkpoint", dump))

@@ -69,3 +69,10 @@ def test_filters_reach_the_scan(spark, sf001):
     pushed = re.findall(r"PushedFilters: \[(.*)\]", plan)[0]
     assert "GreaterThan(comment_count,0)" in pushed and "IsNotNull(owner_user_id)" in pushed
     assert "EqualTo(dump_date,ScalarSubquery" in pushed
+
+
+def test_stored_counts_join_users_without_a_shuffle(spark, sf0001, static_plans):
+    plan = _plan(jobs.user_activity_from_counts(spark, sf0001))
+    tree = plan.split("\n\n")[0]
+    assert "SortMergeJoin" in tree and "Exchange" not in tree, tree
+    assert "Bucketed: true" in plan
