@@ -384,10 +384,8 @@ def _landed_table(spark: SparkSession, root: str, file_name: str, out: str | Non
                   source: str = "dump_lines") -> DataFrame:
     lines = load(spark, root, source)
     out = out or run_folder(spark, "landed_" + file_name.split(".")[0].lower())
-    landing.load_landed_table(lines, file_name, f"{out}/table", f"{out}/quarantine")
-    names = [f[0] for f in dump_xml.TABLE_FIELDS[file_name]]
-    typed = spark.read.parquet(f"{out}/table")
-    return typed.select(typed["site"].cast("string").alias("site"), "file_path", *names)
+    landing.load_landed_table(lines, file_name, out)
+    return landing.landed_rows(spark, out, file_name)
 
 
 def parse_dump_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
