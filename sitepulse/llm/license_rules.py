@@ -1,9 +1,10 @@
 """License detection by ordered signature rules.
 
-A rule is a phrase of words, matched whatever stands between them. The
-hundreds of rules are composed from license families, their versions and the
-ways of citing them. A rule runs only on texts that hold its keywords; where
-detections overlap, the one of higher priority suppresses those inside it.
+A rule is a phrase of words, matched whatever stands between them. Rules for
+the sentences that license texts and notices consist of are written out one by
+one; those for citations are composed from license families, their versions
+and the ways of citing them. A rule runs only on texts that hold its keywords;
+where detections overlap, the one of higher priority suppresses those inside it.
 """
 
 from __future__ import annotations
@@ -47,6 +48,60 @@ PLAIN = {
     "public-domain": ["dedicated to the public domain", "released into the public domain"],
     "proprietary": ["proprietary and confidential", "may not be reproduced without permission"],
 }
+#: Label, keywords and pattern of sentences and names. A blank stands for anything between two words.
+SIGNATURES = [
+    ("mit", "hereby obtaining", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("mit", "mit", "(?:released|distributed|available|licensed) under (?:the )?(?:terms of the )?mit(?: license)?"),
+    ("mit", "mit", "license mit"),
+    ("bsd", "redistribution binary", "redistributions? and use in source and binary forms(?: with or without modification)?"),
+    ("bsd", "endorse derived", "may be used to endorse or promote products derived from this software"),
+    ("bsd", "bsd", "(?:released|distributed|available|licensed) under (?:the |a )?(?:new |modified |simplified )?bsd(?: license)?"),
+    ("isc", "fee purpose", "permission to use copy modify (?:and )?(?:or )?distribute this software for any purpose with or without fee"),
+    ("zlib", "misrepresented origin", "the origin of this software must not be misrepresented"),
+    ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("apache", "apache", "(?:you may not use this file except in compliance with the )?license you may obtain a copy"
+     " of the license at https? www apache org licenses"),
+    ("apache-2.0", "apache", "apache org licenses license 2 0(?: txt| html)?"),
+    ("apache-2.0", "apache", "(?:license|licensed under|under) (?:the )?apache (?:v|version )?2(?: 0)?"),
+    ("gpl", "redistribute gnu", "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl", "redistribute lesser", "you can redistribute it and or modify it under the terms of the gnu lesser general public license"),
+    ("agpl", "redistribute affero", "you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("gfdl", "documentation gnu", "under the terms of the gnu free documentation license"),
+    ("mpl-2.0", "mozilla", "subject to the terms of the mozilla public license v(?:ersion)? 2 0"),
+    ("epl", "eclipse accompanying", "accompanying materials are made available under the terms of the eclipse public license"),
+    ("boost-1.0", "boost", "distributed under the boost software license version 1 0"),
+    ("cc0-1.0", "cc0", "cc0 (?:v|version )?1 0(?: universal)?"),
+    ("cc0-1.0", "publicdomain", "creativecommons org publicdomain zero 1 0"),
+    ("cc0", "cc0", "(?:under|license|creative commons) cc0"),
+    ("public-domain", "waived neighboring", "waived all copyright and related (?:or|and) neighboring rights"),
+    ("public-domain", "domain", "(?:this (?:work|file|text|image|book) is|placed|been placed) in the public domain"),
+    ("ofl-1.1", "font", "sil open font license(?: version 1 1| 1 1)?"),
+    ("psf", "python", "python software foundation license(?: version 2)?"),
+    ("php", "php", "php license version 3 0?1?"),
+    ("afl", "academic", "academic free license(?: version)?(?: [123] [0-9])?"),
+    ("ms-pl", "microsoft", "microsoft public license"),
+    ("ms-rl", "microsoft", "microsoft reciprocal license"),
+    ("ncsa", "illinois", "university of illinois (?:ncsa )?open source license"),
+    ("wtfpl", "wtfpl", "wtfpl"),
+    ("beerware", "beerware", "(?:the )?beerware license"),
+    ("cecill", "cecill", "cecill(?: [abc])?(?: free software)? license"),
+    ("vim", "vim", "vim license"),
+    ("openssl", "openssl", "openssl license"),
+    ("busl", "business", "business source license(?: 1 1)?"),
+    ("sspl", "server", "server side public license"),
+    ("elastic", "elastic", "elastic license(?: 2 0)?"),
+    ("commons-clause", "commons", "commons clause (?:license )?condition"),
+    ("ogl", "government", "open government licence(?: v?[123](?: 0)?)?"),
+    ("odc-by", "odc", "odc by(?: 1 0)?"),
+    ("pddl", "dedication", "public domain dedication and license"),
+    ("proprietary", "unauthorized copying", "unauthorized copying of this (?:file|document|software|work)"),
+    ("proprietary", "confidential", "confidential and proprietary"),
+    ("proprietary", "reproduced part",
+     "no part of this (?:publication|book|work|document) may be reproduced"),
+    ("proprietary", "redistributed", "may not be published broadcast rewritten or redistributed"),
+]
+#: Creative Commons terms as words.
+CC_WORDS = {"by": "attribution", "sa": "share ?alike", "nc": "non ?commercial", "nd": "no ?deriv(?:ative)?s(?: works)?"}
 CC_TERMS = ["by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd"]
 CC_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
 
@@ -65,6 +120,13 @@ def phrase_pattern(phrase: str) -> re.Pattern:
     return re.compile(f"(?<!{_WORD}){_GAP.join(map(re.escape, phrase.split()))}(?!{_WORD})")
 
 
+def _signature(label: str, priority: int, confidence: float, keywords: str, pattern: str) -> Rule:
+    """A rule written as a regular expression, in which blanks match like those of phrases."""
+    gaps = pattern.replace(" ?", f"(?:{_GAP})?").replace(" ", _GAP)
+    return Rule(label, priority, confidence, "", frozenset(keywords.split()),
+                re.compile(f"(?<!{_WORD})(?:{gaps})(?!{_WORD})"))
+
+
 def _rule(label: str, priority: int, confidence: float, phrase: str) -> Rule:
     return Rule(label, priority, confidence, phrase, frozenset(phrase.split()), phrase_pattern(phrase))
 
@@ -80,18 +142,28 @@ def rules() -> list[Rule]:
                 tag = f"spdx license identifier {family} {form}"
                 found.append(_rule(f"{family}-{v}", 0, 1.0, tag))
                 for name in names:
-                    found += [_rule(f"{family}-{v}", 1, 0.95, f"{name} {link}{form}") for link in ("version ", "v ", "")]
-                    found.append(_rule(f"{family}-{v}", 1, 0.95, f"{name} v{form}"))
+                    links = [" version ", " v ", " v"]
+                    if " " in name or " " in form or name.endswith("gpl"):
+                        # A short name before a single digit is often something else.
+                        links.append(" ")
+                    if " " not in name:
+                        links.append("v")
+                    found += [_rule(f"{family}-{v}", 1, 0.95, f"{name}{link}{form}") for link in links]
         found += [_rule(family, 2, 0.7, name) for name in names if " " in name]
     for terms in CC_TERMS:
         label = "cc-" + terms.replace(" ", "-")
         for v in CC_VERSIONS:
             found += [_rule(f"{label}-{v}", p, 0.95, f"{lead} {terms} {v.replace('.', ' ')}")
                       for p, lead in ((0, "spdx license identifier cc"), (1, "cc"), (1, "creative commons"))]
+            words = " ".join(CC_WORDS[t] for t in terms.split())
+            found.append(_signature(f"{label}-{v}", 1, 0.95, "commons attribution",
+                                    f"(?:creative )?commons {words}(?: license)? (?:version )?{v.replace('.', ' ')}"))
         found.append(_rule(label, 2, 0.7, f"creative commons {terms}"))
     for label, phrases in PLAIN.items():
         found.append(_rule(label, 0, 1.0, f"spdx license identifier {label.replace('-', ' ')}"))
         found += [_rule(label, 2, 0.8, p) for p in phrases]
+    found += [_signature(label, 1 if re.search("[0-9]$", label) else 2, 0.9, keywords, pattern)
+              for label, keywords, pattern in SIGNATURES]
     return sorted(found, key=lambda r: r.priority)
 
 
@@ -100,7 +172,7 @@ def _by_keyword() -> dict[str, list[Rule]]:
     """The rules under the longest keyword of each."""
     found: dict[str, list[Rule]] = {}
     for r in rules():
-        found.setdefault(max(r.phrase.split(), key=len), []).append(r)
+        found.setdefault(max(sorted(r.keywords), key=len), []).append(r)
     return found
 
 
@@ -112,17 +184,20 @@ def _base() -> list[tuple[str, tuple[str, ...], re.Pattern]]:
 def detect(text: str) -> list[tuple[int, int, str, float]]:
     """Start, end, label and confidence of each detection in a lower-cased text.
 
-    A detection inside a kept one of the same or a higher priority is dropped.
+    A detection inside another of the same or a higher priority is dropped.
     """
     words = set(_WORDS.findall(text))
-    kept: list[tuple[int, int, str, float]] = []
-    spans = [(r.priority, m.start() - m.end(), m.start(), m.end(), r)
+    spans = [(m.start(), -m.end(), r.priority, r)
              for keyword, some in _by_keyword().items() if keyword in words
              for r in some if r.keywords <= words for m in r.pattern.finditer(text)]
-    for _, _, start, end, rule in sorted(spans, key=lambda s: s[:4]):
-        if not any(a <= start and end <= b for a, b, _, _ in kept):
-            kept.append((start, end, rule.label, rule.confidence))
-    return sorted(kept)
+    kept: list[tuple[int, int, str, float]] = []
+    # How far the detections of each priority reach that start no later than the one at hand.
+    reach = [0] * (1 + max((s[2] for s in spans), default=0))
+    for start, end, priority, rule in sorted(spans, key=lambda s: s[:3]):
+        if max(reach[:priority + 1]) < -end:
+            kept.append((start, -end, rule.label, rule.confidence))
+            reach[priority] = -end
+    return kept
 
 
 def scan(text: str | None) -> tuple:

@@ -118,11 +118,68 @@ def test_licenses(make, odd_rows):
 
 
 def test_every_license_rule_finds_its_phrase():
-    for r in rules():
+    for r in (r for r in rules() if r.phrase):
         assert (0, len(r.phrase), r.label, r.confidence) in detect(r.phrase), r.phrase
     assert [x[2] for x in detect("under the mpl 2.0 or creative commons by-sa 4.0")] == ["mpl-2.0", "cc-by-sa-4.0"]
 
 
+LICENSE_TEXTS = {
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+    "Released under the terms of the MIT license": "mit", "License: MIT": "mit", "under a BSD-style or 2-clause BSD": "bsd",
+    "Redistribution and use in source and binary forms, with or without\n# modification, are permitted": "bsd",
+    "may be used to endorse or promote products derived from this software": "bsd", "distributed under the BSD license": "bsd",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee": "isc",
+    "The origin of this software must not be misrepresented;": "zlib",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
+    "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0",
+    "except in compliance with the License. You may obtain a copy of the License at https://www.apache.org/licenses/": "apache",
+    "License: Apache-2.0": "apache-2.0", "GPLv3": "gpl-3.0", "LGPLv2.1+": "lgpl-2.1",
+    "you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
+    "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
+    "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License": "agpl",
+    "under the terms of the GNU Free Documentation License. With no Invariant Sections": "gfdl",
+    "subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+    "accompanying materials are made available under the terms of the Eclipse Public License": "epl",
+    "Distributed under the Boost Software License, Version 1.0.": "boost-1.0",
+    "CC0 1.0 Universal": "cc0-1.0", "creativecommons.org/publicdomain/zero/1.0/": "cc0-1.0", "License: CC0": "cc0",
+    "who has waived all copyright and related or neighboring rights in the public domain": "public-domain",
+    "This work is in the public domain.": "public-domain", "SIL Open Font License, Version 1.1": "ofl-1.1",
+    "the Python Software Foundation License": "psf", "The PHP License, version 3.01": "php", "Academic Free License v. 3.0": "afl",
+    "Microsoft Public License (Ms-PL)": "ms-pl", "Microsoft Reciprocal License": "ms-rl", "WTFPL": "wtfpl",
+    "University of Illinois/NCSA Open Source License": "ncsa", "the Beerware License": "beerware", "CeCILL-B license": "cecill",
+    "the Vim license": "vim", "OpenSSL License": "openssl", "Business Source License 1.1": "busl", "Elastic License 2.0": "elastic",
+    "Server Side Public License": "sspl", '"Commons Clause" License Condition v1.0': "commons-clause",
+    "Open Government Licence v3.0": "ogl", "ODC-By 1.0": "odc-by", "ODC Public Domain Dedication and License": "pddl",
+    "Unauthorized copying of this file, via any medium": "proprietary", "Confidential and proprietary": "proprietary",
+    "No part of this book may be reproduced without the publisher": "proprietary",
+    "This material may not be published, broadcast, rewritten or redistributed.": "proprietary",
+    "Creative Commons Attribution 4.0": "cc-by-4.0", "Creative Commons Attribution-ShareAlike 3.0": "cc-by-sa-3.0",
+    "Creative Commons Attribution-Non-Commercial-No Derivs 2.0": "cc-by-nc-nd-2.0"}
+
+
+def test_license_sentences_and_names_are_found():
+    for text, label in LICENSE_TEXTS.items():
+        assert label in {x[2] for x in detect(text.lower())}, text
+    whole = "\n".join(LICENSE_TEXTS).lower()
+    for r in rules():
+        assert r.phrase or "commons" in r.keywords or r.pattern.search(whole) and r.keywords <= set(re.findall("[a-z0-9]+", whole)), r
+    assert not detect("3 asl 2 items, epl 1 and a public domain name")
+
+
+def test_license_overlaps_in_long_texts():
+    random = np.random.default_rng(4)
+    parts = ["gnu", "gpl", "version", "2", "0", "general", "public", "license", "cc", "by", "sa", "4", "mit", "under"]
+    for _ in range(300):
+        text = " ".join(random.choice(parts, 60))
+        kept = []
+        for r, m in sorted(((r, m) for r in rules() for m in r.pattern.finditer(text)),
+                           key=lambda x: (x[0].priority, x[1].start() - x[1].end(), x[1].start())):
+            if not any(a <= m.start() and m.end() <= b for a, b in kept):
+                kept.append(m.span())
+        assert [x[:2] for x in detect(text)] == sorted(kept)
+    assert len(detect("the gnu gpl, version 2.0; mit license. " * 50_000)) == 100_000
+
+
 def test_quality_model_scores_unseen_texts(make, odd_rows):
     good = [prose(i, 80) for i in range(120)]
     bad = [t.replace(" ", " | ") for t in (prose(500 + i, 80) for i in range(60))]
