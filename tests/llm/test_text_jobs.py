@@ -106,6 +106,30 @@ def test_random_field_adds_what_resembles_personal_data():
     assert personal_data.find_spans(None, field) == personal_data.find_spans("a" * 200_000 + "@", field) == ([], [])
 
 
+def test_random_field_finds_altered_forms():
+    # Sentences with altered addresses and numbers, and with what only resembles them, made up for the test.
+    field = personal_data.train([prose(i, 50) for i in range(5)])
+    unseen = list(personal_data.made_up_examples(300, seed=99))
+    right = sum(set(personal_data.find_spans(text, field)[1]) == set(spans) for text, spans in unseen)
+    assert right >= 0.98 * len(unseen)
+    find = lambda text: [(text[a:b], kind) for a, b, kind in personal_data.find_spans(text, field)[1]]
+    assert find("Mail jane.roe at mail dot example dot org today") == [("jane.roe at mail dot example dot org", "email")]
+    assert find("or (555) 555-0142, room 12") == [("(555) 555-0142", "phone")]
+    # A valid card number given twice, which is one number too long for the strict pattern.
+    assert find("4111111111111111 4111111111111111") == [("4111111111111111", "card")] * 2
+    assert not find("order 4111111111111112 of 2024-05-06 10:11, look at the dot com boom")
+
+
+def test_long_regions_are_decoded_in_blocks(monkeypatch):
+    text = "5 5 3 1 " * 3000 + "roe at example dot org 4111 1111 1111 1111 x " * 40
+    field = personal_data.train([])
+    whole = field.decode(text, 0, len(text))
+    for block in (7, 100):
+        monkeypatch.setattr(personal_data, "BLOCK", block)
+        assert field.decode(text, 0, len(text)) == whole
+    assert len(whole) == 80
+
+
 def test_licenses(make, odd_rows):
     assert 300 <= len(rules()) <= 900
     rows = [*odd_rows, (40, "a", "Licensed under CC-BY 4.0. All rights\nreserved; all rights reserved"),
