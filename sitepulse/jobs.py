@@ -408,10 +408,13 @@ def load_landed_votes(spark: SparkSession, root: str, url: str | None = None, ta
                       driver: str | None = None, out: str | None = None) -> DataFrame:
     """Append landed Votes.xml rows to a database table; malformed lines go to quarantine.
 
-    Returns the rows that this run loaded.
+    Returns the rows that this run loaded. Without ``url`` the database is an
+    in-process one if Spark runs in one process, and none otherwise.
     """
     votes = _landed_table(spark, root, "Votes.xml", out, "vote_lines")
-    jdbc.write_jdbc(votes, url or local_database_url(), table, "append", user, password, driver)
+    url = url or _trial_database(spark)
+    if url:
+        jdbc.write_jdbc(votes, url, table, "append", user, password, driver)
     return votes
 
 
