@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from sitepulse import jobs
@@ -58,6 +59,16 @@ def test_stream_user_activity_survives_restart(spark, sf001, scratch):
     assert_same(got, duck(sf001), activity.USER_ACTIVITY_SQL)
 
 
+@pytest.mark.parametrize("job", [
+    "stream_active_users",
+])
+def test_tables_stored_as_folders_stream_like_single_files(spark, sf0001, scratch, job):
+    for table in ("users", "posts", "comments", "dump_lines"):
+        _split(sf0001, table, os.path.join(scratch, f"{table}.parquet"), 3)
+    got = rows_of(getattr(jobs, job)(spark, scratch))
+    assert got and got == rows_of(getattr(jobs, job)(spark, sf0001))
+
+
 def test_stream_dedup_posts(spark, sf001, scratch):
     got = jobs.stream_dedup_posts(spark, sf001, work=scratch)
     want = load(spark, sf001, "posts").dropDuplicates(["site", "id", "dump_date"])
