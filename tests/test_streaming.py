@@ -63,6 +63,7 @@ def test_stream_user_activity_survives_restart(spark, sf001, scratch):
     "stream_active_users",
     "stream_dedup_posts",
     "stream_landed_posts",
+    "stream_posts_per_site_hour",
 ])
 def test_tables_stored_as_folders_stream_like_single_files(spark, sf0001, scratch, job):
     for table in ("users", "posts", "comments", "dump_lines"):
