@@ -65,6 +65,7 @@ def test_stream_user_activity_survives_restart(spark, sf001, scratch):
     "stream_landed_posts",
     "stream_posts_per_site_hour",
     "stream_recent_activity_live",
+    "stream_user_comment_counts",
 ])
 def test_tables_stored_as_folders_stream_like_single_files(spark, sf0001, scratch, job):
     for table in ("users", "posts", "comments", "dump_lines"):
