@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import unicodedata
 from collections import defaultdict
 from itertools import combinations
@@ -10,7 +11,7 @@ from itertools import combinations
 import pyarrow.parquet as pq
 
 from sitepulse import jobs
-from sitepulse.plans import community
+from sitepulse.plans import community, similarity
 
 
 def _dump_posts(root):
@@ -110,6 +111,19 @@ def test_near_duplicates_recall_and_precision(spark, sf001):
     assert len(truth) > 0 and len(set(got) & truth) >= 0.95 * len(truth)
 
 
+def test_unlike_titles_never_become_candidates(spark):
+    # Made-up titles from few words: many pairs are half alike, few are similar.
+    draw = random.Random(5)
+    titles = [" ".join(draw.sample("a b c d e f g h i j k l m n o p q r s t".split(), draw.randint(3, 14))) for _ in range(1500)]
+    sets = spark.createDataFrame([("s", i, t.split()) for i, t in enumerate(titles)], "site string, rep long, words array<string>")
+    keys = similarity._keys(sets, 0.8)
+    met = {tuple(r) for r in keys.alias("a").join(keys.alias("b"), "key").where("a.rep < b.rep").select("a.rep", "b.rep").collect()}
+    words = [set(t.split()) for t in titles]
+    alike = {(i, j) for i, j in combinations(range(len(words)), 2) if words[i] != words[j]
+             and len(words[i] & words[j]) >= 0.8 * len(words[i] | words[j])}
+    assert alike and alike <= met and len(met) < 0.05 * len(words) ** 2 / 2
+
+
 def test_reply_edges_skip_self_answers(spark):
     rows = [("s", 1, 1, None, 10), ("s", 2, 2, 1, 10), ("s", 3, 2, 1, 11), ("s", 4, 2, 99, 12)]
     posts = spark.createDataFrame(
