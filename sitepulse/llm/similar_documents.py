@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitepulse.llm.columns import stored, table
@@ -141,6 +141,15 @@ def _one_text(docs: DataFrame, members: DataFrame) -> DataFrame:
     return texts.join(members, F.col("doc_id").eqNullSafe(F.col("least")) & (F.col("hash") == F.col("text_hash")))
 
 
+def _nodes(sets: DataFrame, by_node: DataFrame) -> DataFrame:
+    """``node``, ``n`` and ``first`` of each different set; only sets that several documents have are shuffled."""
+    repeated = by_node.where("docs > 1").select("node")
+    repeated = F.broadcast(repeated) if repeated.count() <= SMALL_ROWS else repeated
+    rows = sets.where("node is not null").select("node", "n", "first")
+    return rows.join(repeated, "node", "left_anti").unionByName(
+        rows.join(repeated, "node", "left_semi").dropDuplicates(["node"]))
+
+
 def _candidates(nodes: DataFrame) -> DataFrame:
     """``node`` and ``shingle`` such that linked nodes have a shingle in common.
 
@@ -149,8 +158,9 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     so passages found in many documents bring few together.
     """
     rows = nodes.select("node", "n", F.explode("first").alias("shingle"))
-    held = rows.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
-    shared = rows.join(held, "shingle").groupBy("node", "n").agg(
+    # Counted where they lie, shingles are shuffled once.
+    held = rows.withColumn("docs", F.count("*").over(Window.partitionBy("shingle"))).where("docs > 1")
+    shared = held.groupBy("node", "n").agg(
         F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("shared"))
     # The smaller of two linked documents has at least four fifths of the other's shingles.
     surely = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * 4 / 5) / 20)).cast("int")
@@ -208,8 +218,8 @@ def group_similar(docs: DataFrame) -> DataFrame:
     by_node = stored(sets.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("least"), F.count("*").alias("docs"),
         F.coalesce(F.min_by("text_hash", "doc_id"), F.min("text_hash")).alias("text_hash")), "shingle-nodes")
-    nodes = sets.where("node is not null").select("node", "n", "first").dropDuplicates(["node"])
-    clusters = stored(_clusters(stored(_candidates(nodes), "shared-shingles")), "shingle-clusters")
+    candidates = stored(_candidates(_nodes(sets, by_node)), "shared-shingles")
+    clusters = stored(_clusters(candidates), "shingle-clusters")
     sized = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     members = clusters.join(sized, "cluster").join(by_node, "node").select(
         "cluster", "tiles", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int").alias("tile"), "node", "least", "text_hash")

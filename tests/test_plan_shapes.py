@@ -76,3 +76,13 @@ def test_stored_counts_join_users_without_a_shuffle(spark, sf0001, static_plans)
     tree = plan.split("\n\n")[0]
     assert "SortMergeJoin" in tree and "Exchange" not in tree, tree
     assert "Bucketed: true" in plan
+
+
+def test_shingles_are_shuffled_once(spark, static_plans):
+    from sitepulse.llm import similar_documents
+
+    sets = spark.createDataFrame([(1, 40, list(range(10))), (2, 40, list(range(5, 15)))], "node long, n long, first array<long>")
+    found = similar_documents._candidates(sets)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(shingle", plan)) == 1
+    assert {r.shingle for r in found.collect()} == set(range(5, 10))
