@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitepulse import jobs
 from sitepulse.operators.approx import approx_distinct_commenters
+from sitepulse.operators import graph
 from sitepulse.operators.graph import connected_components, pagerank
 from sitepulse.sinks import messages
 from sitepulse.sources.tables import load
@@ -59,3 +60,14 @@ def test_a_long_chain_is_one_component(spark):
 def test_ranks_add_up(spark):
     edges = spark.createDataFrame([("s", i, i // 2, 1.0) for i in range(1, 50)], "site string, src long, dst long, weight double")
     assert pagerank(edges, tol=1e-6).agg(F.sum("rank")).first()[0] == pytest.approx(1.0)
+
+
+def test_ranks_settle_in_few_tables_despite_dangling_nodes(spark, monkeypatch):
+    written = []
+    save = graph.Rounds.save
+    monkeypatch.setattr(graph.Rounds, "save", lambda self, df: written.append(1) or save(self, df))
+    # Every fifth node has no edge out of it.
+    edges = spark.createDataFrame([("s", i, (i * k + k) % 200, 1.0) for i in range(200) if i % 5 for k in (3, 7, 11)],
+                                  "site string, src long, dst long, weight double")
+    assert pagerank(edges).agg(F.sum("rank")).first()[0] == pytest.approx(1.0)
+    assert len(written) <= 8
