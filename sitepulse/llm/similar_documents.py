@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitepulse.llm.columns import stored, table
@@ -28,6 +28,8 @@ GROUPS = 64
 FANOUT = 16
 # Documents compared in one task at most, per side.
 TILE = 4000
+# Tiles of a cluster that is compared as it is; a larger one is split up first.
+FEW_TILES = 3
 # Ids that may be broadcast.
 SMALL_ROWS = 1_000_000
 
@@ -45,8 +47,8 @@ def alike(common, a, b):
 
 
 def common_at_least(n):
-    """What two linked documents surely share of shingles, for the smaller one of n: a twentieth."""
-    return np.maximum(1, n // 20)
+    """What two linked documents surely share of shingles, for the smaller one of n: a fifth."""
+    return np.maximum(1, n // 5)
 
 
 class CountTree:
@@ -107,10 +109,11 @@ def link(left: list[np.ndarray], right: list[np.ndarray] | None) -> np.ndarray:
     return group
 
 
-def _sets(docs: DataFrame) -> DataFrame:
+def _sets(docs: DataFrame, whole: bool = False) -> DataFrame:
     """Per document a hash of its text, the size of its shingle set, a 64-bit key of the set, and its first shingles.
 
-    Linked documents share at least ``common_at_least`` of those shingles.
+    Linked documents share at least ``common_at_least`` of those shingles. With
+    ``whole`` these are all shingles of the set.
     """
     def made(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -118,10 +121,12 @@ def _sets(docs: DataFrame) -> DataFrame:
             for words in hash_texts(list(f["text"]), VISIBLE):
                 s = shingle_set(words)
                 n = len(s)
-                key = int(mixed(np.bitwise_xor.reduce(mixed(s)) + s.sum(keepdims=True))[0].astype(np.int64)) if n else None
-                rows.append((n, key, s[:n - -(-4 * n // 5) + common_at_least(n)].view(np.int64) if n else s[:0].view(np.int64)))
+                key = int(mixed(np.bitwise_xor.reduce(mixed(s)) + s.sum(keepdims=True))[0].astype(np.int64)) if n else 0
+                first = s if whole or not n else s[:n - -(-4 * n // 5) + common_at_least(n)]
+                rows.append((n, key, first.view(np.int64)))
             out = pd.DataFrame(rows, columns=["n", "node", "first"])
-            out["node"] = out["node"].astype("Int64")
+            # Masked as integers: a missing key among them would turn all into floats, which round.
+            out["node"] = out["node"].astype("Int64").mask(out["n"] == 0)
             out.insert(0, "doc_id", f["doc_id"].to_numpy())
             out.insert(1, "text_hash", f["text_hash"].to_numpy())
             yield out
@@ -131,6 +136,11 @@ def _sets(docs: DataFrame) -> DataFrame:
         made, f"doc_id {kind}, text_hash long, n long, node long, first array<long>")
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    """``rows``, broadcast to joins unless they are many."""
+    return F.broadcast(rows) if rows.count() <= SMALL_ROWS else rows
+
+
 def _one_text(docs: DataFrame, members: DataFrame) -> DataFrame:
     """``members`` with the ``text`` of each, found by its least ``doc_id`` and the text's hash.
 
@@ -141,18 +151,23 @@ def _one_text(docs: DataFrame, members: DataFrame) -> DataFrame:
     return texts.join(members, F.col("doc_id").eqNullSafe(F.col("least")) & (F.col("hash") == F.col("text_hash")))
 
 
-def _nodes(sets: DataFrame, by_node: DataFrame) -> DataFrame:
-    """``node``, ``n`` and ``first`` of each different set; only sets that several documents have are shuffled."""
-    repeated = by_node.where("docs > 1").select("node")
-    repeated = F.broadcast(repeated) if repeated.count() <= SMALL_ROWS else repeated
-    rows = sets.where("node is not null").select("node", "n", "first")
-    return rows.join(repeated, "node", "left_anti").unionByName(
-        rows.join(repeated, "node", "left_semi").dropDuplicates(["node"]))
+def _nodes(docs: DataFrame, by_node: DataFrame) -> DataFrame:
+    """``node``, ``n`` and ``first`` of each different set; only sets that several documents have are shuffled.
 
+    Shingles are made from the texts once more, which takes less than to store them.
+    """
+    repeated = by_node.where("docs > 1")
+    single = _sets(docs).where("node is not null").join(_small(repeated.select("node")), "node", "left_anti")
+    copied = _sets(_one_text(docs, _small(repeated.select("least", "text_hash")))).dropDuplicates(["node"])
+    return single.select("node", "n", "first").unionByName(copied.select("node", "n", "first"))
 
-def _candidates(nodes: DataFrame) -> DataFrame:
+
+def _candidates(nodes: DataFrame, surely: Column | None = None) -> DataFrame:
     """``node`` and ``shingle`` such that linked nodes have a shingle in common.
 
+    ``surely`` is how many shingles of ``first`` a node shares at least with
+    any that it is linked to; one unless given.
+
     Shingles of a single document cannot link it. Of the others each document
     gives its rarest, as many as are needed for one to be among those shared,
     so passages found in many documents bring few together.
@@ -162,8 +177,7 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     held = rows.withColumn("docs", F.count("*").over(Window.partitionBy("shingle"))).where("docs > 1")
     shared = held.groupBy("node", "n").agg(
         F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("shared"))
-    # The smaller of two linked documents has at least four fifths of the other's shingles.
-    surely = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * 4 / 5) / 20)).cast("int")
+    surely = F.lit(1) if surely is None else surely.cast("int")
     return shared.where(F.size("shared") >= surely).select("node", F.explode(F.slice(
         "shared", F.lit(1), F.size("shared") - surely + 1)).alias("s")).select("node", F.col("s.shingle").alias("shingle"))
 
@@ -176,6 +190,28 @@ def _clusters(candidates: DataFrame) -> DataFrame:
     return connected_components(edges).select("node", F.col("component").alias("cluster"))
 
 
+def _members(clusters: DataFrame, by_node: DataFrame) -> DataFrame:
+    """The nodes of each cluster dealt out to tiles, with what finds a text of each."""
+    sized = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    return clusters.join(sized, "cluster").join(by_node, "node").select(
+        "cluster", "tiles", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int").alias("tile"), "node", "least", "text_hash")
+
+
+def _split(docs: DataFrame, members: DataFrame, by_node: DataFrame) -> DataFrame:
+    """``members`` with clusters of many tiles split up by all shingles of their nodes.
+
+    Passages that many texts quote chain unlike documents into clusters that
+    grow with the corpus, and every tile of a cluster meets every other. But a
+    linked document has four fifths of all its shingles in common with another.
+    """
+    large = members.where(F.col("tiles") > FEW_TILES).select("least", "text_hash")
+    if not large.limit(1).count():
+        return members
+    nodes = _sets(_one_text(docs, _small(large)), whole=True).dropDuplicates(["node"])
+    parts = _clusters(stored(_candidates(nodes, F.ceil(F.col("n") * 4 / 5)), "shared-shingles"))
+    return stored(members.where(F.col("tiles") <= FEW_TILES).unionByName(_members(parts, by_node)), "shingle-members")
+
+
 def _links(members: DataFrame) -> DataFrame:
     """Links that join up the alike nodes of each cluster, from ``cluster``, ``tiles``, ``tile``, ``node`` and ``text``.
 
@@ -214,18 +250,16 @@ def group_similar(docs: DataFrame) -> DataFrame:
     names a group unless all of its group are null. Other columns play no part;
     an empty table gives no rows. Sets are told apart by 64-bit hashes.
     """
-    sets = stored(_sets(docs), "shingles")
+    sets = stored(_sets(docs).drop("first"), "shingles")
     by_node = stored(sets.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("least"), F.count("*").alias("docs"),
         F.coalesce(F.min_by("text_hash", "doc_id"), F.min("text_hash")).alias("text_hash")), "shingle-nodes")
-    candidates = stored(_candidates(_nodes(sets, by_node)), "shared-shingles")
+    # The smaller of two linked documents has at least four fifths of the other's shingles.
+    surely = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * 4 / 5) / 5))
+    candidates = stored(_candidates(_nodes(docs, by_node), surely), "shared-shingles")
     clusters = stored(_clusters(candidates), "shingle-clusters")
-    sized = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    members = clusters.join(sized, "cluster").join(by_node, "node").select(
-        "cluster", "tiles", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int").alias("tile"), "node", "least", "text_hash")
-    members = stored(members, "shingle-members")
-    members = F.broadcast(members) if members.count() <= SMALL_ROWS else members
-    edges = stored(_links(_one_text(docs, members)), "document-links")
+    members = _split(docs, stored(_members(clusters, by_node), "shingle-members"), by_node)
+    edges = stored(_links(_one_text(docs, _small(members))), "document-links")
     joined = connected_components(edges.select(F.lit(0).alias("site"), "src", "dst"))
     grouped = by_node.join(joined.select("node", "component"), "node", "left").where(
         "docs > 1 or component is not null").select("node", F.coalesce("component", "node").alias("root"), "least")

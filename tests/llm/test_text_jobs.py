@@ -63,6 +63,24 @@ def test_groups_match_all_pairs(make, monkeypatch, tile):
     assert [got[i] for i, *_ in rows] == _groups(rows)
 
 
+def test_keys_of_sets_do_not_depend_on_empty_texts_beside_them(make):
+    full, empty = (0, "a", prose(80, 60)), (1, "a", "")
+    keys = [similar_documents._sets(make(rows).coalesce(1)).where("doc_id = 0").first()["node"] for rows in ([full], [full, empty])]
+    assert keys[0] == keys[1]
+
+
+def test_documents_with_a_common_passage_are_not_compared(make, monkeypatch):
+    monkeypatch.setattr(similar_documents, "TILE", 8)
+    compared, links = [], similar_documents._links
+    monkeypatch.setattr(similar_documents, "_links", lambda members: compared.append(members.count()) or links(members))
+    passage = prose(500, 120).lower()
+    rows = [(i, "a", f"{passage} {prose(501 + i, 80).lower()}") for i in range(60)]
+    rows.append((60, "a", f"{rows[7][2]} again"))
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in group_similar(make(rows)).collect()}
+    assert [got[i] for i, *_ in rows] == _groups(rows) and got[60][1] == 7
+    assert compared == [2]
+
+
 def test_groups_of_odd_rows(make, odd_rows):
     got = group_similar(make(odd_rows)).collect()
     assert len(got) == len(odd_rows)
